@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizlens.plans import sales
+from bizlens.plans import sales, workforce
 
 
 def _sales(spark: SparkSession, base_dir: str) -> sales.SalesTables:
@@ -77,3 +77,61 @@ def slow_movers(spark: SparkSession, base_dir: str) -> DataFrame:
 def sku_abc_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """ABC tier of every product by running share of completed revenue."""
     return sales.sku_abc_tiers(_sales(spark, base_dir))
+
+
+# Workforce reports ---------------------------------------------------------
+
+
+
+def _hr(spark: SparkSession, base_dir: str) -> workforce.WorkforceTables:
+    return workforce.WorkforceTables.read(spark, base_dir)
+
+
+def headcount_vs_cap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active headcount per department against its cap."""
+    return workforce.headcount_vs_cap(_hr(spark, base_dir))
+
+
+def salary_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active salaries against their grade midpoint."""
+    return workforce.salary_benchmark(_hr(spark, base_dir))
+
+
+def department_attrition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Voluntary attrition per department, ranked."""
+    return workforce.department_attrition(_hr(spark, base_dir))
+
+
+def tenure_band_attrition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees and separations per tenure band (as of 2024-12-31)."""
+    return workforce.tenure_band_attrition(_hr(spark, base_dir))
+
+
+def performance_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every review with the previous score, change and flag."""
+    return workforce.performance_trend(_hr(spark, base_dir))
+
+
+def salary_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pay quartile within the department and pay against the department mean."""
+    return workforce.salary_quartiles(_hr(spark, base_dir))
+
+
+def hire_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hired, active, separated and retention per hire year."""
+    return workforce.hire_cohort_retention(_hr(spark, base_dir))
+
+
+def gender_pay_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gender headcount, mean salaries and raw pay gap per department."""
+    return workforce.gender_pay_gap(_hr(spark, base_dir))
+
+
+def exit_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Separation reasons with frequency, share and sorted names."""
+    return workforce.exit_reasons(_hr(spark, base_dir))
+
+
+def rolling_attrition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing 12-month attrition for each month of 2024."""
+    return workforce.rolling_attrition(_hr(spark, base_dir))

@@ -50,39 +50,89 @@ def pct_of_group_mean(df: DataFrame, keys: Sequence[str], value: str, name: str
     return df.withColumn(name, F.col(value) * 100 / F.avg(value).over(Window.partitionBy(*keys)))
 
 
+def ordered_position(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    value: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Row position within each ``keys`` group under ``order``, without a per-group task.
+
+    Adds ``_pos`` (1-based row number), ``_group_n`` (rows in the group) and,
+    when ``value`` is given, ``_cum`` (running sum including the row) and
+    ``_group_total``. ``order`` must be a total order within each group and
+    ``keys`` must be non-null.
+
+    Rows are range-partitioned on ``keys`` then ``order``, so a large group
+    is spread over several ranges; positions are numbered inside each range
+    and shifted by the counts (and sums) of the group's earlier ranges. The
+    offsets table has about one row per range and group.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(keys)
+    sort = [F.col(k).asc() for k in keys] + list(order)
+    ranged = df.repartitionByRange(n, *sort).withColumn("_range", F.spark_partition_id())
+    inner = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_lpos", F.row_number().over(inner))
+    aggs = [F.count(F.lit(1)).alias("_rn")]
+    if value is not None:
+        local = local.withColumn("_lcum", F.sum(value).over(inner))
+        aggs.append(F.sum(value).alias("_rs"))
+    stats = local.groupBy("_range", *keys).agg(*aggs)
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    cols = [
+        "_range",
+        *keys,
+        F.coalesce(F.sum("_rn").over(earlier), F.lit(0)).alias("_pos_off"),
+        F.sum("_rn").over(whole).alias("_group_n"),
+    ]
+    if value is not None:
+        cols += [
+            F.coalesce(F.sum("_rs").over(earlier), F.lit(0)).alias("_sum_off"),
+            F.sum("_rs").over(whole).alias("_group_total"),
+        ]
+    offsets = stats.select(*cols)
+    out = local.join(offsets, ["_range", *keys]).withColumn("_pos", F.col("_pos_off") + F.col("_lpos"))
+    if value is not None:
+        vtype = df.schema[value].dataType
+        out = out.withColumn("_cum", (F.col("_sum_off") + F.col("_lcum")).cast(vtype)).withColumn(
+            "_group_total", F.col("_group_total").cast(vtype)
+        )
+        out = out.drop("_sum_off", "_lcum")
+    return out.drop("_range", "_lpos", "_pos_off")
+
+
+def ntile_from_position(pos: str, group_n: str, n: int) -> Column:
+    """``ntile(n)`` from a 1-based position and the group size: earlier buckets take the remainder."""
+    size = F.floor(F.col(group_n) / n)
+    extra = F.col(group_n) % n
+    big = extra * (size + 1)
+    p = F.col(pos)
+    return F.when(p <= big, F.floor((p - 1) / (size + 1)) + 1).otherwise(
+        extra + F.floor((p - 1 - big) / size) + 1
+    ).cast("int")
+
+
 def cumulative_share(df: DataFrame, key: str, value: str, buckets: int | None = None) -> DataFrame:
     """Running total of ``value``, largest first (ties by ``key``), over the grand total.
 
     Adds ``cum_value`` (exact running sum including the row), ``total_value``
     and ``cum_share`` (their ratio as a double). ``value`` must be non-null.
-
-    Rather than one unpartitioned window, rows are range-partitioned on the
-    sort order, running sums are taken inside each range, and the totals of
-    all earlier ranges (a table with one row per range) are broadcast back as
-    offsets. Every task holds one range, whatever the row count.
+    Computed by :func:`ordered_position`, so no task holds every row.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(value).desc(), F.col(key).asc()]
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    inner = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local", F.sum(value).over(inner))
-    range_totals = local.groupBy("_range").agg(F.sum(value).alias("_range_total"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = range_totals.select(
-        "_range",
-        F.coalesce(F.sum("_range_total").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_range_total").over(Window.partitionBy()).alias("total_value"),
-    )
-    out = local.join(F.broadcast(offsets), "_range")
-    cum = (F.col("_offset") + F.col("_local")).cast(df.schema[value].dataType)
+    pos = ordered_position(df, [], order, value=value, buckets=buckets)
     return (
-        out.withColumn("cum_value", cum)
+        pos.withColumnRenamed("_cum", "cum_value")
+        .withColumnRenamed("_group_total", "total_value")
         .withColumn(
             "cum_share",
             F.when(F.col("total_value") == 0, F.lit(None)).otherwise(
                 F.col("cum_value").cast("double") / F.col("total_value").cast("double")
             ),
         )
-        .drop("_range", "_local", "_offset")
+        .drop("_pos", "_group_n")
     )
