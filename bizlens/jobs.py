@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizlens.plans import sales, workforce
+from bizlens.plans import sales, support, workforce
 
 
 def _sales(spark: SparkSession, base_dir: str) -> sales.SalesTables:
@@ -135,3 +135,55 @@ def exit_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
 def rolling_attrition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing 12-month attrition for each month of 2024."""
     return workforce.rolling_attrition(_hr(spark, base_dir))
+
+
+# Support desk --------------------------------------------------------------
+
+
+def _ticket_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return support.ticket_features(support.clean_tickets(support.read_tickets(spark, base_dir)))
+
+
+def clean_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First valid row of each ticket id after coercion and the range guard."""
+    return support.clean_tickets(support.read_tickets(spark, base_dir))
+
+
+def ticket_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned tickets with resolution, breach, month and band features."""
+    return _ticket_features(spark, base_dir)
+
+
+def monthly_support_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly support KPIs."""
+    return support.monthly_support_kpis(_ticket_features(spark, base_dir))
+
+
+def csat_by_issue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean CSAT per issue type against the target."""
+    return support.csat_by_issue(_ticket_features(spark, base_dir))
+
+
+def handle_time_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets per handle-time band, empty bands included."""
+    return support.handle_time_distribution(_ticket_features(spark, base_dir))
+
+
+def agent_sla_breach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SLA breach percentage per agent with alert flags."""
+    return support.agent_sla_breach(_ticket_features(spark, base_dir))
+
+
+def support_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row support headline."""
+    return support.support_overview(_ticket_features(spark, base_dir))
+
+
+def ticket_null_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing values per ticket column after coercion."""
+    return support.ticket_null_report(support.read_tickets(spark, base_dir))
+
+
+def approx_agent_handle_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and p90 handle time per agent."""
+    return support.approx_agent_handle_quantiles(_ticket_features(spark, base_dir))
