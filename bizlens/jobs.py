@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizlens.plans import sales, support, workforce
+from bizlens.plans import retail, sales, support, workforce
 
 
 def _sales(spark: SparkSession, base_dir: str) -> sales.SalesTables:
@@ -187,3 +187,105 @@ def ticket_null_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_agent_handle_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and p90 handle time per agent."""
     return support.approx_agent_handle_quantiles(_ticket_features(spark, base_dir))
+
+
+# Retail demand and pricing -------------------------------------------------
+
+
+def _retail_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return retail.retail_features(retail.clean_retail(retail.read_retail(spark, base_dir)))
+
+
+def clean_retail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned weekly retail observations."""
+    return retail.clean_retail(retail.read_retail(spark, base_dir))
+
+
+def retail_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned rows with margin, revenue, discount band and ABC tier."""
+    return _retail_features(spark, base_dir)
+
+
+def retail_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-category products, revenue and mean margin, discount and units."""
+    return retail.category_summary(_retail_features(spark, base_dir))
+
+
+def retail_category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per category, smallest first."""
+    return retail.category_revenue(_retail_features(spark, base_dir))
+
+
+def abc_tier_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, share and products per ABC tier."""
+    return retail.abc_tier_split(_retail_features(spark, base_dir))
+
+
+def discount_margin_relation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation and least-squares line of margin on discount."""
+    return retail.discount_margin_relation(_retail_features(spark, base_dir))
+
+
+def discount_margin_pvalue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two-sided significance of the discount-margin correlation."""
+    return retail.discount_margin_pvalue(_retail_features(spark, base_dir))
+
+
+def discount_margin_fitted_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fitted margin-on-discount line at 100 points from 0 to 0.40."""
+    return retail.discount_margin_fitted_line(_retail_features(spark, base_dir))
+
+
+def margin_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box-plot statistics of margin percentage per category."""
+    return retail.margin_distribution(_retail_features(spark, base_dir))
+
+
+def units_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Thirty-bin histogram of units sold with mean and median."""
+    return retail.units_distribution(_retail_features(spark, base_dir))
+
+
+def supplier_discount(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean discount percentage per supplier."""
+    return retail.supplier_discount(_retail_features(spark, base_dir))
+
+
+def margin_by_discount_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean margin percentage per discount band."""
+    return retail.margin_by_discount_band(_retail_features(spark, base_dir))
+
+
+def retail_key_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row retail headline."""
+    return retail.key_findings(_retail_features(spark, base_dir))
+
+
+def price_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-log elasticity of units on sell price per category."""
+    return retail.price_elasticity(_retail_features(spark, base_dir))
+
+
+def retail_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count, column count and column types of the raw retail table."""
+    return retail.profile(retail.read_retail(spark, base_dir))
+
+
+def retail_duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw retail rows repeating an earlier identical row."""
+    return retail.duplicate_count(retail.read_retail(spark, base_dir))
+
+
+def retail_null_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing values per raw retail column."""
+    return support.null_report(retail.read_retail(spark, base_dir))
+
+
+def retail_cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row audit of the retail cleaning."""
+    return retail.cleaning_audit(retail.read_retail(spark, base_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate unit-price quantiles, including the outlier cap."""
+    return retail.approx_price_quantiles(retail.read_retail(spark, base_dir))
