@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizlens.plans import retail, sales, support, workforce
+from bizlens.plans import dashboard, retail, sales, support, workforce
 
 
 def _sales(spark: SparkSession, base_dir: str) -> sales.SalesTables:
@@ -289,3 +289,61 @@ def retail_cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate unit-price quantiles, including the outlier cap."""
     return retail.approx_price_quantiles(retail.read_retail(spark, base_dir))
+
+
+# Dashboard datasets and further sales views -------------------------------
+
+
+def region_month_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue and orders per region and month, plus an 'all' series."""
+    return dashboard.region_month_rollup(_sales(spark, base_dir))
+
+
+def region_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline revenue, orders and order value for all regions."""
+    return dashboard.region_kpis(_sales(spark, base_dir))
+
+
+def region_mom_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month growth of the all-regions series."""
+    return dashboard.region_mom_growth(_sales(spark, base_dir))
+
+
+def category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue per category and its share."""
+    return dashboard.category_mix(_sales(spark, base_dir))
+
+
+def sku_relative_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top six products with revenue relative to the leader."""
+    return dashboard.sku_relative_revenue(_sales(spark, base_dir))
+
+
+def inventory_status_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock status board, most urgent first."""
+    return dashboard.inventory_status_board(_sales(spark, base_dir))
+
+
+def category_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, margin and refund rate per category."""
+    return dashboard.category_scorecard(_sales(spark, base_dir))
+
+
+def kpi_period_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """H2 2024 against the equal-length period before."""
+    return dashboard.kpi_period_comparison(_sales(spark, base_dir))
+
+
+def purchase_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retention of first-purchase-month cohorts."""
+    return dashboard.purchase_cohort_retention(_sales(spark, base_dir))
+
+
+def approx_monthly_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct buyers per region and month."""
+    return dashboard.approx_monthly_buyers(_sales(spark, base_dir))
+
+
+def sales_revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue totals across the sales views."""
+    return dashboard.sales_revenue_reconciliation(_sales(spark, base_dir))
