@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizlens.plans import dashboard, retail, sales, support, workforce
+from bizlens.plans import audits, dashboard, ingest, refresh, retail, sales, support, workforce
+from bizlens.session import work_dir
+from bizlens.sources.tables import SALES_TABLES, WORKFORCE_TABLES, read_tables
 
 
 def _sales(spark: SparkSession, base_dir: str) -> sales.SalesTables:
@@ -347,3 +349,66 @@ def approx_monthly_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed revenue totals across the sales views."""
     return dashboard.sales_revenue_reconciliation(_sales(spark, base_dir))
+
+
+# Audits ---------------------------------------------------------------------
+
+
+def sales_constraint_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations of the shop tables' declared keys, references, domains and sign rules."""
+    return audits.sales_constraint_audit(read_tables(spark, base_dir, SALES_TABLES))
+
+
+def workforce_constraint_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations of the HR tables' declared references, domains, uniqueness and ranges."""
+    return audits.workforce_constraint_audit(read_tables(spark, base_dir, WORKFORCE_TABLES))
+
+
+# Ingest and whole runs -------------------------------------------------------
+# Each writes into ``out_dir``; by default a fresh folder under the session's
+# shared checkpoint folder. Passing the same ``out_dir`` again resumes or
+# reuses committed outputs.
+
+
+def sales_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Curated current orders and lines with quarantined lines; per-target counts."""
+    return ingest.sales_ingest(spark, _sales(spark, base_dir), out_dir or work_dir(spark, "sales_ingest"))
+
+
+def ticket_export_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed ticket table with quarantined rows; read, invalid, duplicate and written counts."""
+    raw = support.read_tickets(spark, base_dir)
+    return ingest.ticket_export_ingest(spark, raw, out_dir or work_dir(spark, "ticket_export_ingest"))
+
+
+def order_status_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current orders built by upserting order versions batch by batch."""
+    orders = read_tables(spark, base_dir, ["shop_orders"])["shop_orders"]
+    return ingest.order_status_merge(spark, orders, out_dir or work_dir(spark, "order_status_merge"))
+
+
+def sales_report_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the nine sales reports; returns the manifest."""
+    return refresh.sales_report_refresh(spark, _sales(spark, base_dir), out_dir or work_dir(spark, "sales_report_refresh"))
+
+
+def workforce_report_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the nine workforce reports; returns the manifest."""
+    return refresh.workforce_report_refresh(spark, _hr(spark, base_dir), out_dir or work_dir(spark, "workforce_report_refresh"))
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the eight dashboard datasets; returns the manifest."""
+    return refresh.dashboard_refresh(spark, _sales(spark, base_dir), out_dir or work_dir(spark, "dashboard_refresh"))
+
+
+def support_kpi_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the support KPI tables; returns the manifest."""
+    raw = support.read_tickets(spark, base_dir)
+    return refresh.support_kpi_report(spark, raw, out_dir or work_dir(spark, "support_kpi_report"))
+
+
+def retail_pricing_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the retail profile, features, summaries and statistics; returns the manifest."""
+    raw = retail.read_retail(spark, base_dir)
+    return refresh.retail_pricing_report(spark, raw, out_dir or work_dir(spark, "retail_pricing_report"))
