@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bizlens.plans import audits, dashboard, ingest, refresh, retail, sales, support, workforce
 from bizlens.session import work_dir
+from bizlens.sources.tables import table_path
+from bizlens.streaming import common as stream_common
+from bizlens.streaming import orders as order_stream
+from bizlens.streaming import tickets as ticket_stream
 from bizlens.sources.tables import SALES_TABLES, WORKFORCE_TABLES, read_tables
 
 
@@ -412,3 +416,23 @@ def retail_pricing_report(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Writes the retail profile, features, summaries and statistics; returns the manifest."""
     raw = retail.read_retail(spark, base_dir)
     return refresh.retail_pricing_report(spark, raw, out_dir or work_dir(spark, "retail_pricing_report"))
+
+
+# Streaming ------------------------------------------------------------------
+
+
+def order_revenue_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the monthly revenue stream over the order and line tables until caught up; return the result."""
+    out = out_dir or work_dir(spark, "order_revenue_stream")
+    orders = stream_common.read_stream(spark, table_path(base_dir, "shop_orders"), "shop_orders")
+    lines = stream_common.read_stream(spark, table_path(base_dir, "order_lines"), "order_lines")
+    order_stream.start(orders, lines, out).awaitTermination()
+    return order_stream.current_monthly_revenue(spark, out)
+
+
+def ticket_kpi_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the monthly support KPI stream over the ticket export until caught up; return the result."""
+    out = out_dir or work_dir(spark, "ticket_kpi_stream")
+    raw = stream_common.read_stream(spark, table_path(base_dir, "tickets"), "tickets")
+    ticket_stream.start(raw, out).awaitTermination()
+    return ticket_stream.current_monthly_kpis(spark, out)

@@ -17,6 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from bizlens.operators.windows import ordered_position
+from bizlens.session import ship_package
 
 
 def _lerp(lo: Column, hi: Column, t: Column) -> Column:
@@ -153,6 +154,7 @@ def correlation_test(fit: DataFrame) -> DataFrame:
 
     NULL when ``n < 3`` or ``r`` is NULL; 0 when ``|r| = 1``.
     """
+    ship_package(fit.sparkSession)
     n, r = F.col("n"), F.col("r")
     ok = (n >= 3) & r.isNotNull()
     perfect = F.abs(r) >= 1.0

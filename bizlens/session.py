@@ -52,3 +52,31 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's written tables, under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, "bizlens", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``bizlens`` importable in Python workers (needed by Arrow UDFs and stateful streams).
+
+    The package is zipped on the driver once per application and added with
+    ``SparkContext.addPyFile``, which copies it to every executor and puts it
+    on the workers' path.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="bizlens-pyfiles-")
+    archive = os.path.join(staging, "bizlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
