@@ -30,10 +30,29 @@ def exact_quantiles(df: DataFrame, col: str, qs: Mapping[str, float], keys: Sequ
     """Exact quantiles of ``col`` with linear interpolation at position ``q * (n - 1)``.
 
     Returns one row per ``keys`` group with a column per entry of ``qs`` and
-    ``n`` (non-null values). Missing values are skipped. The work is a count
-    per distinct value, a distributed running count over the sorted values,
-    and a conditional minimum that picks the two order statistics around
-    each position.
+    ``n`` (non-null values); missing values are skipped. Uses Spark's exact
+    ``percentile`` aggregate, whose buffer is a count per distinct value and
+    combines map-side: memory per group is bounded by the number of distinct
+    values, which suits measures on a fixed grid (money in cents, rounded
+    percentages, whole units). For continuous measures use
+    :func:`exact_quantiles_distributed`.
+    """
+    names = list(qs)
+    g = df.where(F.col(col).isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile(F.col(col).cast("double"), [float(qs[k]) for k in names]).alias("_q"),
+    )
+    return g.select(*keys, F.col("n").cast("bigint").alias("n"), *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
+
+
+def exact_quantiles_distributed(
+    df: DataFrame, col: str, qs: Mapping[str, float], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Exact quantiles like :func:`exact_quantiles`, without holding a group's distinct values in one task.
+
+    The work is a count per distinct value, a distributed running count over
+    the sorted values, and a conditional minimum that picks the two order
+    statistics around each position.
     """
     keys = list(keys)
     vals = df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_c"))
