@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions import clip, cut, round_half_even, title_case
+from bizlens.operators.cleaning import cap_outliers, dedup_rows, impute_by_group_ratio
 from bizlens.operators.stats import box_stats, correlation_test, exact_quantiles, histogram, pearson_fit
 from bizlens.operators.windows import cumulative_share
 from bizlens.plans.sales import abc_tier_expr
@@ -65,7 +66,7 @@ def title_cased(raw: DataFrame) -> DataFrame:
 
 def deduplicated(raw: DataFrame) -> DataFrame:
     """Title-cased rows with identical copies dropped (NULLs compare equal)."""
-    return title_cased(raw).dropDuplicates(COLUMNS)
+    return dedup_rows(title_cased(raw), COLUMNS)
 
 
 def price_cap(dedup: DataFrame) -> DataFrame:
@@ -73,43 +74,11 @@ def price_cap(dedup: DataFrame) -> DataFrame:
     return exact_quantiles(dedup, "unit_price", {"price_cap": PRICE_CAP_Q}).select("price_cap")
 
 
-def capped(dedup: DataFrame) -> DataFrame:
-    """Prices strictly above the cap become the cap; adds ``_was_capped``."""
-    cap = F.broadcast(price_cap(dedup))
-    joined = dedup.crossJoin(cap)
-    above = F.col("unit_price") > F.col("price_cap")
-    return joined.withColumn("_was_capped", above).withColumn(
-        "unit_price", F.when(above, F.col("price_cap")).otherwise(F.col("unit_price"))
-    )
-
-
-def cost_ratios(capped_rows: DataFrame) -> DataFrame:
-    """Per non-null category, over rows with a known cost: median(cost) / median(capped price)."""
-    known = capped_rows.where(F.col("category").isNotNull() & F.col("cost_price").isNotNull())
-    med_cost = exact_quantiles(known, "cost_price", {"_mc": 0.5}, ["category"])
-    med_price = exact_quantiles(known, "unit_price", {"_mp": 0.5}, ["category"])
-    return med_cost.join(med_price.drop("n"), "category").select(
-        "category", (F.col("_mc") / F.col("_mp")).alias("_ratio")
-    )
-
-
 def _clean_with_flags(raw: DataFrame) -> DataFrame:
-    dedup = deduplicated(raw)
-    cap = capped(dedup)
-    # One row per category: a small table joined to every row.
-    with_ratio = cap.join(F.broadcast(cost_ratios(cap)), "category", "left")
-    missing = F.col("cost_price").isNull()
-    by_ratio = F.col("unit_price") * F.col("_ratio")
-    cost = (
-        F.when(~missing, F.col("cost_price"))
-        .when(F.col("_ratio").isNotNull(), by_ratio)
-        .otherwise(F.col("unit_price") * COST_FALLBACK)
-    )
-    return (
-        with_ratio.withColumn("_was_missing", missing)
-        .withColumn("_fallback", missing & F.col("_ratio").isNull())
-        .withColumn("cost_price", cost)
-        .withColumn("sell_price", round_half_even(F.col("unit_price") * (F.lit(1.0) - F.col("discount_pct")), 2))
+    capped = cap_outliers(deduplicated(raw), "unit_price", PRICE_CAP_Q, flag_col="_was_capped", cap_col="price_cap")
+    imputed = impute_by_group_ratio(capped, "cost_price", "unit_price", "category", COST_FALLBACK)
+    return imputed.withColumn(
+        "sell_price", round_half_even(F.col("unit_price") * (F.lit(1.0) - F.col("discount_pct")), 2)
     )
 
 

@@ -72,4 +72,4 @@ def write_report(df: DataFrame, target: str, fmt: str = "parquet") -> str:
         writer.option("header", True).csv(attempt)
     else:
         writer.format(fmt).save(attempt)
-    return attempt
+    return committed_path(df.sparkSession, target) or attempt
