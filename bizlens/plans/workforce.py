@@ -2,7 +2,7 @@
 
 "Active" means ``employment_status`` is exactly ``active``; ``on_leave``
 counts in totals but not as active. Departments and job grades are fixed
-reference tables and are broadcast. Employees, reviews and separations grow
+dimension tables and are broadcast. Employees, reviews and separations grow
 with the organisation: separations are aggregated per employee before they
 meet the employee table, and within-department orderings use a distributed
 position operator instead of one task per department.
