@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.session import ensure_checkpoint_dir
+
 
 def share_of_total(df: DataFrame, value: str, name: str = "share_pct") -> DataFrame:
     """Each row's ``value`` as a percentage of the column total (for aggregated, small inputs)."""
@@ -67,13 +69,20 @@ def ordered_position(
     Rows are range-partitioned on ``keys`` then ``order``, so a large group
     is spread over several ranges; positions are numbered inside each range
     and shifted by the counts (and sums) of the group's earlier ranges. The
-    offsets table has about one row per range and group.
+    offsets table has about one row per range and group. The range-tagged
+    rows are written once to the checkpoint folder (this runs a job when the
+    operator is called), so every use sees the same ranges.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(keys)
     sort = [F.col(k).asc() for k in keys] + list(order)
-    ranged = df.repartitionByRange(n, *sort).withColumn("_range", F.spark_partition_id())
+    # Range bounds come from sampling, which can differ between two evaluations of the
+    # same plan (or after a lost executor is recomputed). The numbering and the offsets
+    # must agree on every row's range, so the tagged rows are checkpointed once to the
+    # shared checkpoint folder and both sides read that copy.
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, *sort).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     inner = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_lpos", F.row_number().over(inner))
     aggs = [F.count(F.lit(1)).alias("_rn")]

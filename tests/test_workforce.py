@@ -25,3 +25,12 @@ CASES = [
 def test_matches_sql(spark, scale, name, job, sql):
     base = data_dir(scale)
     assert_same(job(spark, base), sql, base, ordered=True)
+
+
+def test_distributed_positions_at_larger_scale(spark):
+    """Quartiles and running shares stay exact when groups span several ranges."""
+    from bizlens.plans import sales
+
+    base = data_dir("sf0.1")
+    assert_same(jobs.salary_quartiles(spark, base), workforce.SALARY_QUARTILES_SQL, base, ordered=True)
+    assert_same(jobs.sku_abc_tiers(spark, base), sales.SKU_ABC_TIERS_SQL, base)
