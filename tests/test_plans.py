@@ -35,9 +35,9 @@ def test_scans_read_only_needed_columns(spark):
     assert lines_schema and "loaded_at" not in lines_schema[0] and "product_id" not in lines_schema[0]
 
 
-def test_global_running_share_is_range_partitioned(spark):
-    text = plan(jobs.sku_abc_tiers(spark, data_dir("sf0.01")))
-    assert "rangepartitioning" in text.lower()
+def test_global_running_share_is_computed_per_range(spark):
+    text = plan(jobs.sku_abc_tiers(spark, data_dir("sf0.01"))).lower()
+    assert "windowspecdefinition(_range" in text
 
 
 def test_latest_version_combines_map_side(spark):
