@@ -208,12 +208,12 @@ def product_sales(s: SalesTables) -> DataFrame:
     per_product = completed_lines(s).groupBy("product_id").agg(
         F.sum("quantity").alias("units_sold"),
         F.sum(line_revenue()).alias("total_revenue"),
-        F.sum(F.col("quantity") * F.col("unit_price")).alias("_rev_for_profit"),
         F.sum(F.when(F.col("unit_price").isNotNull(), F.col("quantity"))).alias("_priced_units"),
     )
     products = s.products.select("product_id", "sku", "product_name", "category_id", "cost_price")
     joined = per_product.join(products, "product_id").join(_categories(s), "category_id")
-    profit = F.col("_rev_for_profit") - F.col("_priced_units") * F.col("cost_price")
+    # The product's cost is one value, so profit over priced lines is revenue minus cost times their units.
+    profit = F.col("total_revenue") - F.col("_priced_units") * F.col("cost_price")
     return joined.select(
         "product_id",
         "sku",
