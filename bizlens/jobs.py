@@ -421,18 +421,22 @@ def retail_pricing_report(spark: SparkSession, base_dir: str, out_dir: str | Non
 # Streaming ------------------------------------------------------------------
 
 
-def order_revenue_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def order_revenue_stream(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Run the monthly revenue stream over the order and line tables until caught up; return the result."""
     out = out_dir or work_dir(spark, "order_revenue_stream")
-    orders = stream_common.read_stream(spark, table_path(base_dir, "shop_orders"), "shop_orders")
-    lines = stream_common.read_stream(spark, table_path(base_dir, "order_lines"), "order_lines")
+    orders = stream_common.read_stream(spark, table_path(base_dir, "shop_orders"), "shop_orders", max_files_per_trigger)
+    lines = stream_common.read_stream(spark, table_path(base_dir, "order_lines"), "order_lines", max_files_per_trigger)
     order_stream.start(orders, lines, out).awaitTermination()
     return order_stream.current_monthly_revenue(spark, out)
 
 
-def ticket_kpi_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def ticket_kpi_stream(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Run the monthly support KPI stream over the ticket export until caught up; return the result."""
     out = out_dir or work_dir(spark, "ticket_kpi_stream")
-    raw = stream_common.read_stream(spark, table_path(base_dir, "tickets"), "tickets")
+    raw = stream_common.read_stream(spark, table_path(base_dir, "tickets"), "tickets", max_files_per_trigger)
     ticket_stream.start(raw, out).awaitTermination()
     return ticket_stream.current_monthly_kpis(spark, out)

@@ -410,15 +410,20 @@ ORDER BY female_pct DESC, dept_id
 # ---------------------------------------------------------------- exit_reasons
 
 
-def exit_reasons(h: WorkforceTables, max_names: int | None = None) -> DataFrame:
+def exit_reasons(h: WorkforceTables, max_names: int | None = None, collation: str | None = None) -> DataFrame:
     """Frequency of each (reason, type), its share of all exits, and the sorted employee names.
 
-    The name list is the report's content, so it grows with the group;
-    ``max_names`` optionally bounds it for display.
+    Text compares exactly by default. ``collation`` (for example
+    ``UNICODE_CI_AI``) groups reasons and types and sorts names ignoring case
+    and accents instead. The name list is the report's content, so it grows
+    with the group; ``max_names`` optionally bounds it for display.
     """
-    joined = h.separations.select("emp_id", "reason", "sep_type").join(
-        h.employees.select("emp_id", "full_name"), "emp_id"
-    )
+    seps = h.separations.select("emp_id", "reason", "sep_type")
+    names = h.employees.select("emp_id", "full_name")
+    if collation:
+        seps = seps.select("emp_id", F.collate("reason", collation).alias("reason"), F.collate("sep_type", collation).alias("sep_type"))
+        names = names.select("emp_id", F.collate("full_name", collation).alias("full_name"))
+    joined = seps.join(names, "emp_id")
     g = joined.groupBy("reason", "sep_type").agg(
         F.count(F.lit(1)).alias("frequency"), F.array_sort(F.collect_list("full_name")).alias("_names")
     )

@@ -55,3 +55,16 @@ def test_ticket_kpi_stream_late_rows_and_restart(spark, scale):
     _land(src, landing, "tickets", "exported_at, row_id", range(2, 4))
     final = jobs.ticket_kpi_stream(spark, landing, out)
     assert_same(final, support.MONTHLY_SUPPORT_KPIS_SQL, src, ordered=True)
+
+
+def test_one_file_per_micro_batch(spark):
+    """Many small epochs fold into the same totals as one large one."""
+    src = data_dir("sf0.01")
+    landing = tempfile.mkdtemp(prefix="bizlens-landing-")
+    out = tempfile.mkdtemp(prefix="bizlens-stream-")
+    _land(src, landing, "shop_orders", "updated_at, order_id", range(0, 6), chunks=6)
+    _land(src, landing, "order_lines", "loaded_at, line_id", range(0, 6), chunks=6)
+    final = jobs.order_revenue_stream(spark, landing, out, max_files_per_trigger=1)
+    assert_same(final, sales.MONTHLY_REVENUE_SQL, src, ordered=True)
+    epochs = [d for d in os.listdir(os.path.join(out, "totals")) if d.startswith("epoch-")]
+    assert len(epochs) >= 6

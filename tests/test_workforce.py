@@ -34,3 +34,17 @@ def test_distributed_positions_at_larger_scale(spark):
     base = data_dir("sf0.1")
     assert_same(jobs.salary_quartiles(spark, base), workforce.SALARY_QUARTILES_SQL, base, ordered=True)
     assert_same(jobs.sku_abc_tiers(spark, base), sales.SKU_ABC_TIERS_SQL, base)
+
+
+def test_exit_reasons_collation(spark):
+    # Made-up separations whose reasons differ only in case and accents.
+    emps = spark.createDataFrame([(1, "Zoë"), (2, "zoe"), (3, "Adam")], "emp_id bigint, full_name string")
+    seps = spark.createDataFrame(
+        [(1, 1, "Café closed", "voluntary"), (2, 2, "cafe CLOSED", "voluntary"), (3, 3, None, "voluntary")],
+        "sep_id bigint, emp_id bigint, reason string, sep_type string",
+    )
+    h = workforce.WorkforceTables(None, None, emps, None, seps)
+    exact = workforce.exit_reasons(h).collect()
+    assert len(exact) == 3
+    folded = workforce.exit_reasons(h, collation="UNICODE_CI_AI").collect()
+    assert [r.frequency for r in folded] == [2, 1] and folded[0].pct_of_all_exits == 66.7
