@@ -257,6 +257,11 @@ def supplier_discount(spark: SparkSession, base_dir: str) -> DataFrame:
     return retail.supplier_discount(_retail_features(spark, base_dir))
 
 
+def supplier_margin_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, margin and discount per retail supplier, ranked by revenue."""
+    return retail.supplier_margin_scorecard(_retail_features(spark, base_dir))
+
+
 def margin_by_discount_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean margin percentage per discount band."""
     return retail.margin_by_discount_band(_retail_features(spark, base_dir))

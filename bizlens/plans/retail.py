@@ -13,7 +13,7 @@ they do not depend on partition order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import clip, cut, round_half_even, title_case
@@ -236,6 +236,31 @@ def supplier_discount(features: DataFrame) -> DataFrame:
     )
 
 
+def supplier_margin_scorecard(features: DataFrame) -> DataFrame:
+    """Per supplier: rows, distinct products, revenue, mean margin and discount percentages, and a revenue rank.
+
+    Means are unweighted over rows (margin over rows where it is known),
+    rounded to 2 decimals half to even; rank 1 is the largest revenue, ties share a rank.
+    """
+    g = features.groupBy("supplier").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("product_id").alias("products"),
+        exact_sum("revenue").alias("revenue"),
+        (exact_mean("gross_margin_pct") * 100).alias("_m"),
+        (exact_mean("discount_pct") * 100).alias("_d"),
+    )
+    # One row per supplier: a small table.
+    return g.select(
+        "supplier",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("products").cast("bigint").alias("products"),
+        round_half_even("revenue", 2).alias("revenue"),
+        round_half_even("_m", 2).alias("avg_margin_pct"),
+        round_half_even("_d", 2).alias("avg_discount_pct"),
+        F.rank().over(Window.orderBy(F.desc("revenue"))).alias("revenue_rank"),
+    ).orderBy("revenue_rank", "supplier")
+
+
 def margin_by_discount_band(features: DataFrame) -> DataFrame:
     """Mean margin percentage per discount band, in band order; empty bands omitted."""
     order = F.create_map(*[x for i, b in enumerate(DISCOUNT_BANDS, start=1) for x in (F.lit(b), F.lit(i))])
@@ -475,3 +500,15 @@ WITH u AS (
 )
 SELECT column_name, CAST(null_count AS BIGINT) AS null_count FROM u WHERE null_count > 0
 """
+
+SUPPLIER_MARGIN_SCORECARD_SQL = f"""
+WITH {RETAIL_CLEAN_CTE},
+g AS (SELECT supplier, count(*) AS n, count(DISTINCT product_id) AS products,
+             CAST(sum(CAST(revenue AS DECIMAL(24,6))) AS DOUBLE) AS revenue,
+             {_mean('gross_margin_pct')} * 100 AS m, {_mean('discount_pct')} * 100 AS d
+      FROM rf GROUP BY supplier)
+SELECT supplier, CAST(n AS BIGINT) AS rows, CAST(products AS BIGINT) AS products,
+       {half_even_sql('revenue', 2)} AS revenue, {half_even_sql('m', 2)} AS avg_margin_pct,
+       {half_even_sql('d', 2)} AS avg_discount_pct, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS revenue_rank
+FROM g ORDER BY revenue_rank, supplier
+"""

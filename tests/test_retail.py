@@ -25,6 +25,7 @@ CASES = [
     ("retail_duplicate_count", jobs.retail_duplicate_count, retail.RETAIL_DUPLICATE_COUNT_SQL, True),
     ("retail_null_report", jobs.retail_null_report, retail.RETAIL_NULL_REPORT_SQL, False),
     ("retail_cleaning_audit", jobs.retail_cleaning_audit, retail.RETAIL_CLEANING_AUDIT_SQL, True),
+    ("supplier_margin_scorecard", jobs.supplier_margin_scorecard, retail.SUPPLIER_MARGIN_SCORECARD_SQL, True),
 ]
 
 
