@@ -138,3 +138,38 @@ def _schema(spark):
     from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
     return StructType([StructField("id", LongType()), StructField("stock", IntegerType()), StructField("reorder_point", IntegerType())])
+
+
+def test_window_helpers(spark):
+    from bizlens.operators import windows
+
+    df = spark.createDataFrame(
+        [("a", 1, 10.0), ("a", 2, 0.0), ("a", 3, 30.0), ("b", 1, 5.0), ("b", 2, 5.0)], "k string, t int, v double"
+    )
+    share = {(r.k, r.t): r.share_pct for r in windows.share_of_total(df, "v").collect()}
+    assert share[("a", 3)] == 60.0
+    growth = {(r.k, r.t): r.growth_pct for r in windows.period_growth(df, "t", "v", ["k"]).collect()}
+    assert growth[("a", 1)] is None and growth[("a", 2)] == -100.0 and growth[("a", 3)] is None and growth[("b", 2)] == 0.0
+    lag = {(r.k, r.t): (r.prev, r.delta) for r in windows.lag_delta(df, ["k"], "t", "v", "prev", "delta").collect()}
+    assert lag[("a", 3)] == (0.0, 30)
+    ranks = {(r.k, r.t): r.rank for r in windows.rank_by(df, F.col("v")).collect()}
+    assert ranks[("b", 1)] == ranks[("b", 2)] == 3 and ranks[("a", 2)] == 5
+    tiles = [r.ntile for r in windows.ntile_by(df, ["k"], [F.col("t")], 2).orderBy("k", "t").collect()]
+    assert tiles == [1, 1, 2, 1, 2]
+    mean = {(r.k, r.t): r.pct_of_mean for r in windows.pct_of_group_mean(df, ["k"], "v").collect()}
+    assert mean[("a", 3)] == 225.0
+
+
+def test_distributed_quantiles_match_numpy(spark):
+    from bizlens.operators.stats import exact_quantiles_distributed
+
+    rng = np.random.default_rng(11)
+    vals = rng.normal(size=300)
+    groups = np.where(rng.random(300) < 0.8, "hot", "cold")
+    df = spark.createDataFrame(pd.DataFrame({"g": groups, "v": vals}))
+    got = {r.g: r for r in exact_quantiles_distributed(df, "v", {"q1": 0.25, "q99": 0.99}, ["g"]).collect()}
+    for g in ("hot", "cold"):
+        part = vals[groups == g]
+        assert got[g].n == len(part)
+        assert abs(got[g].q1 - np.quantile(part, 0.25)) < 1e-12
+        assert abs(got[g].q99 - np.quantile(part, 0.99)) < 1e-12
