@@ -91,7 +91,8 @@ def track_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
             rows.append((old[0], -1, -old[1], -old[2]))
         if new is not None:
             rows.append((new[0], 1, new[1], new[2]))
-    yield pd.DataFrame(rows, columns=["month", "d_orders", "d_cents", "d_priced"])
+    if rows:
+        yield pd.DataFrame(rows, columns=["month", "d_orders", "d_cents", "d_priced"])
 
 
 def monthly_deltas(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def track_ticket(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         if old is not None:
             rows.append((old[1], -1, -old[2], -old[3], -old[4], -old[5]))
         rows.append((best[1], 1, best[2], best[3], best[4], best[5]))
-    yield pd.DataFrame(rows, columns=["month", "d_n", "d_handle", "d_fcr", "d_sla", "d_csat"])
+    if rows:
+        yield pd.DataFrame(rows, columns=["month", "d_n", "d_handle", "d_fcr", "d_sla", "d_csat"])
 
 
 def monthly_deltas(raw: DataFrame) -> DataFrame:
