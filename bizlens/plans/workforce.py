@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.functions import month_key, pct_half_up, ratio_half_up, whole_months
+from bizlens.functions import pct_half_up, ratio_half_up, whole_months
 from bizlens.operators.windows import ntile_from_position, ordered_position
 from bizlens.plans.sqlfrag import pct_half_up_sql, ratio_half_up_sql
 from bizlens.sources.tables import WORKFORCE_TABLES, read_tables

@@ -1,6 +1,5 @@
 """Reports stay exact when one customer and one product hold a third of all rows."""
 
-import os
 import tempfile
 
 import duckdb
