@@ -1,8 +1,10 @@
 """Monthly completed revenue kept current from streams of order versions and order lines.
 
-Both streams become one event stream keyed by ``order_id``. A stateful
-operator keeps, per order, its latest version and the set of line ids it has
-seen with their revenue; whenever the order's contribution to a month
+Lines are first de-duplicated by ``line_id`` with Spark's streaming
+de-duplication, whose state lives in the state store. Both streams then
+become one event stream keyed by ``order_id``. A stateful operator keeps,
+per order, its latest version and running line counts and revenue; whenever
+the order's contribution to a month
 changes (a later version changes its status or date, or a new line
 arrives) it emits a retraction of the old contribution and the new one.
 Each micro-batch of these deltas is folded into a per-month totals table,
@@ -27,11 +29,11 @@ from bizlens.streaming.common import fold_into_totals, latest_totals
 
 EVENT_COLUMNS = ["kind", "order_id", "upd", "month", "status", "line_id", "cents"]
 DELTA_SCHEMA = "month string, d_orders long, d_cents long, d_priced long"
-STATE_SCHEMA = "upd long, month string, status string, cents long, priced long, n_lines long, line_ids string"
+STATE_SCHEMA = "upd long, month string, status string, cents long, priced long, n_lines long"
 
 
 def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Order versions and lines as one stream of events keyed by ``order_id`` (revenue in cents)."""
+    """Order versions and distinct lines as one stream of events keyed by ``order_id`` (revenue in cents)."""
     o = orders.select(
         F.lit("o").alias("kind"),
         "order_id",
@@ -41,7 +43,7 @@ def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("line_id"),
         F.lit(None).cast("long").alias("cents"),
     )
-    ln = lines.select(
+    ln = lines.dropDuplicates(["line_id"]).select(
         F.lit("l").alias("kind"),
         "order_id",
         F.lit(None).cast("long").alias("upd"),
@@ -60,12 +62,14 @@ def _contribution(status, month, n_lines, cents, priced):
 
 
 def track_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one order's new events to its state; yield the change in its monthly contribution."""
+    """Apply one order's new events to its state; yield the change in its monthly contribution.
+
+    Lines arrive already de-duplicated, so each line event counts once.
+    """
     if state.exists:
-        upd, month, status, cents, priced, n_lines, ids = state.get
-        seen = set(int(x) for x in ids.split(",")) if ids else set()
+        upd, month, status, cents, priced, n_lines = state.get
     else:
-        upd, month, status, cents, priced, n_lines, seen = None, None, None, 0, 0, 0, set()
+        upd, month, status, cents, priced, n_lines = None, None, None, 0, 0, 0
     old = _contribution(status, month, n_lines, cents, priced)
     for pdf in batches:
         versions = pdf[pdf["kind"] == "o"]
@@ -73,17 +77,12 @@ def track_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
             best = versions.loc[versions["upd"].idxmax()]
             if upd is None or int(best["upd"]) > upd:
                 upd, month, status = int(best["upd"]), best["month"], best["status"]
-        new_lines = pdf[pdf["kind"] == "l"].drop_duplicates("line_id")
-        for line_id, c in zip(new_lines["line_id"], new_lines["cents"]):
-            line_id = int(line_id)
-            if line_id in seen:
-                continue
-            seen.add(line_id)
-            n_lines += 1
-            if not pd.isna(c):
-                cents += int(c)
-                priced += 1
-    state.update((upd, month, status, cents, priced, n_lines, ",".join(str(i) for i in sorted(seen))))
+        new_lines = pdf[pdf["kind"] == "l"]
+        n_lines += len(new_lines)
+        known = new_lines["cents"].dropna()
+        cents += int(known.sum())
+        priced += len(known)
+    state.update((upd, month, status, cents, priced, n_lines))
     new = _contribution(status, month, n_lines, cents, priced)
     rows = []
     if old != new:
