@@ -68,3 +68,10 @@ def test_one_file_per_micro_batch(spark):
     assert_same(final, sales.MONTHLY_REVENUE_SQL, src, ordered=True)
     epochs = [d for d in os.listdir(os.path.join(out, "totals")) if d.startswith("epoch-")]
     assert len(epochs) >= 6
+
+
+def test_stream_reads_a_single_table_file(spark):
+    """A table given as one Parquet file streams through a glob rooted at its folder."""
+    src = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="bizlens-stream-")
+    assert_same(jobs.order_revenue_stream(spark, src, out), sales.MONTHLY_REVENUE_SQL, src, ordered=True)
