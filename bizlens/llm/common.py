@@ -37,3 +37,14 @@ def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; other letters keep their case."""
     only_ascii = F.octet_length(text) == F.char_length(text)
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
+
+
+def let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often the expression refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def matching(df: DataFrame, ids: DataFrame, how: str, most: int = 1 << 20) -> DataFrame:
+    """Semi or anti join of ``df`` with the stored ``ids(doc_id)``; only a short list of ids is sent to all tasks."""
+    short = ids.limit(most + 1).count() <= most
+    return df.join(F.broadcast(ids) if short else ids, "doc_id", how)
