@@ -26,6 +26,7 @@ LENGTH = 50  # bytes of a repeated string
 GRAM = 16  # bytes of the substrings that anchors are chosen from
 BLOCK_BYTES = 4 << 20
 SLICE = 1 << 20
+BUCKETS = 6  # buckets per shuffle partition; a task holds one at a time
 LAST = np.iinfo(np.int64).max  # rank of a document without id
 
 
@@ -96,12 +97,18 @@ class Block:
         return self.text[self.first[k] : self.last[k] + LENGTH - 1]
 
 
-def anchors(data: np.ndarray) -> np.ndarray:
-    """For each string of ``LENGTH`` bytes in ``data``, the smallest hash of its substrings of ``GRAM`` bytes."""
-    raw, words = data.tobytes() + bytes(8), np.empty(len(data) + 1, np.uint64)
+def eights(data: np.ndarray) -> np.ndarray:
+    """For each place in ``data``, the eight bytes from there as one number; zeros follow the end."""
+    raw, words = data.tobytes() + bytes(15), np.empty(len(data) + 8, np.uint64)
     for shift in range(8):
         part = np.frombuffer(raw, "<u8", (len(raw) - shift) // 8, shift)
         words[shift::8] = part[: len(words[shift::8])]
+    return words
+
+
+def anchors(data: np.ndarray) -> np.ndarray:
+    """For each string of ``LENGTH`` bytes in ``data``, the smallest hash of its substrings of ``GRAM`` bytes."""
+    words = eights(data)
     least = words[: len(data) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15) + words[8 : len(data) - GRAM + 9] * np.uint64(0xC2B2AE3D27D4EB4F)
     least ^= least >> np.uint64(32)
     least *= np.uint64(0xD6E8FEB86659FD93)
@@ -245,9 +252,6 @@ class Suffixes:
             width *= 2
         return starts
 
-    def equal_bytes(self, a: np.ndarray, b: np.ndarray) -> bool:
-        """Whether every pair of suffixes really agrees in its first ``LENGTH`` bytes."""
-        return all((self.data[a + k] == self.data[b + k]).all() for k in range(LENGTH))
 
 
 def earliest(text: bytes, sizes: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -261,10 +265,10 @@ def earliest(text: bytes, sizes: np.ndarray, rank: np.ndarray) -> tuple[np.ndarr
     counts = sizes - LENGTH + 1
     owner = np.repeat(np.arange(len(sizes)), counts)
     starts = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + edges[owner]
-    head = np.zeros(len(starts), np.uint64)  # cheap key that equal strings share; only suffixes with equal keys are compared
-    for k in (0, 17, 34, LENGTH - 8):
-        for i in range(0, 8, 2):
-            head = (head ^ data[starts + k + i]) * np.uint64(0x100000001B3)
+    words, head = eights(data), np.zeros(len(starts), np.uint64)
+    for k in (0, 17, 34, LENGTH - 8):  # a cheap key that equal strings share; only suffixes with equal keys are compared
+        head = (head ^ words[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
+        head ^= head >> np.uint64(32)
     order = np.argsort(head, kind="stable")
     best = rank[owner]
     key = head[order]
@@ -279,7 +283,8 @@ def earliest(text: bytes, sizes: np.ndarray, rank: np.ndarray) -> tuple[np.ndarr
         suffixes = Suffixes(text, edges, seed)
         ranked = suffixes.sort(starts[order], head[order])
         same = suffixes.common(ranked[1:], ranked[:-1]) >= LENGTH
-        if suffixes.equal_bytes(ranked[1:][same], ranked[:-1][same]):
+        a, b = ranked[1:][same], ranked[:-1][same]
+        if all((words[a + k] == words[b + k]).all() for k in (*range(0, LENGTH - 8, 8), LENGTH - 8)):
             break
     runs = np.flatnonzero(np.append(True, ~same))
     at = place[ranked]
@@ -363,7 +368,8 @@ def without_repeats(docs: DataFrame, folder: str) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    buckets = partitions(spark)
+    tasks = partitions(spark)
+    buckets = BUCKETS * tasks
     blocks = write_blocks(docs, folder)
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -374,14 +380,14 @@ def without_repeats(docs: DataFrame, folder: str) -> DataFrame:
     def strings(marks: pa.Table) -> pa.Table:
         return shared_strings(marks, buckets)
 
-    noted = blocks.repartition(buckets).mapInArrow(note, "bucket int, path string, anchors binary, twice binary")
-    marks = noted.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(mark_shared, "bucket int, path string, shared binary")
-    texts = marks.repartition(buckets, "path").groupBy("path").applyInArrow(
+    noted = blocks.repartition(tasks).mapInArrow(note, "bucket int, path string, anchors binary, twice binary")
+    marks = noted.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(mark_shared, "bucket int, path string, shared binary")
+    texts = marks.repartition(tasks, "path").groupBy("path").applyInArrow(
         strings, "bucket int, path string, stretch binary, rank binary, size binary, text binary"
     )
-    found = texts.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(find_repeats, "path string, stretch binary, repeats binary")
+    found = texts.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(find_repeats, "path string, stretch binary, repeats binary")
     every = found.unionByName(blocks, allowMissingColumns=True)
-    return every.repartition(buckets, "path").groupBy("path").applyInArrow(remove_repeats, KEPT)
+    return every.repartition(tasks, "path").groupBy("path").applyInArrow(remove_repeats, KEPT)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
