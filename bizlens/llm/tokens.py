@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,6 +18,12 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level tokenizers spell bytes: printable Latin-1 as itself, the others as the letters from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(sorted({*range(256)} - {*plain}))}
+
+
 class Encoder(dict):
     """Encodes texts to little-endian 32-bit ids, remembering the ids of words.
 
@@ -32,15 +39,24 @@ class Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.odd = re.compile("|".join([r"[^\S \n]|  |\n\n| \n|\n ", *map(re.escape, special)])).search
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def letters_only(self, word: str) -> bytes:
+        """Ids of a space and a word of Latin letters, which the tokenizer would not cut: straight from its merges."""
+        ids = [t.id for t in self.model.tokenize(f" {word}".encode().decode("latin-1").translate(self.letters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if len(word) > 2 and word[-1] in TAILS and word[-2].isalpha():
             ids = self[word[:-1]] + self._tail(word[-1])
+        elif word.isalpha() and max(word) < "\u0250":
+            ids = self.letters_only(word)
         else:
             ids = self.whole(word if word[:1] == "\n" else f" {word}")
         self[word] = ids
