@@ -80,6 +80,11 @@ def slow_movers(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.slow_movers(_sales(spark, base_dir))
 
 
+def customer_churn_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of last year's buyers who did not come back, per region."""
+    return sales.customer_churn_by_region(_sales(spark, base_dir))
+
+
 def sku_abc_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """ABC tier of every product by running share of completed revenue."""
     return sales.sku_abc_tiers(_sales(spark, base_dir))
@@ -150,6 +155,11 @@ def _ticket_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return support.ticket_features(support.clean_tickets(support.read_tickets(spark, base_dir)))
 
 
+def agent_workload_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly load of every support agent against the team's median."""
+    return support.agent_workload_balance(support.clean_tickets(support.read_tickets(spark, base_dir)))
+
+
 def clean_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     """First valid row of each ticket id after coercion and the range guard."""
     return support.clean_tickets(support.read_tickets(spark, base_dir))

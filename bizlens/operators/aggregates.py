@@ -21,15 +21,12 @@ def arg_max(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.where(F.col(value).isNotNull()).orderBy(F.desc(value), F.asc(key)).limit(1).select(key, value)
 
 
-def ordered_string_agg(df: DataFrame, keys: Sequence[str], col: str, sep: str = ", ", max_items: int | None = None) -> DataFrame:
+def ordered_string_agg(df: DataFrame, keys: Sequence[str], col: str, sep: str = ", ") -> DataFrame:
     """Per group, the values of ``col`` sorted ascending (binary order) and joined; duplicates kept.
 
-    The list is the result itself, so it grows with the group; ``max_items``
-    bounds it for display.
+    The list is the result itself, so it grows with the group.
     """
     items = F.array_sort(F.collect_list(col))
-    if max_items is not None:
-        items = F.slice(items, 1, max_items)
     return df.groupBy(*keys).agg(F.array_join(items, sep).alias(col))
 
 

@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 from bizlens.operators.stats import exact_quantiles
 
 
+PLAIN_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+
+
 def coerce_number(c: str | Column, to: str = "double") -> Column:
-    """Text to a number after trimming white space; anything unparsable, empty or NaN becomes NULL."""
+    """Decimal text to a number after trimming white space; anything else, empty text and NaN become NULL.
+
+    Type suffixes and hexadecimal forms, which a plain cast accepts, are not numbers here.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    casted = F.regexp_replace(col.cast("string"), r"^\s+|\s+$", "").try_cast(to)
+    text = F.regexp_replace(col.cast("string"), r"^\s+|\s+$", "")
+    casted = F.when(text.rlike(PLAIN_NUMBER), text).try_cast(to)
     if to in ("double", "float"):
         return F.when(F.isnan(casted), F.lit(None).cast(to)).otherwise(casted)
     return casted
@@ -70,7 +77,7 @@ def impute_by_group_ratio(
     known = df.where(F.col(group).isNotNull() & F.col(target).isNotNull())
     med_t = exact_quantiles(known, target, {"_mt": 0.5}, [group])
     med_b = exact_quantiles(known, basis, {"_mb": 0.5}, [group])
-    ratios = med_t.join(med_b.drop("n"), group).select(group, (F.col("_mt") / F.col("_mb")).alias("_ratio"))
+    ratios = med_t.join(med_b.drop("n"), group).select(group, F.try_divide("_mt", "_mb").alias("_ratio"))
     # One row per group; Spark broadcasts it when its measured size allows.
     with_ratio = df.join(ratios, group, "left")
     missing = F.col(target).isNull()

@@ -10,14 +10,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
 from bizlens.operators.windows import ordered_position
-from bizlens.session import ship_package
 
 
 def _lerp(lo: Column, hi: Column, t: Column) -> Column:
@@ -107,65 +103,37 @@ def pearson_fit(df: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> Data
     return with_fit.select(*keys, "n", "r", "slope", intercept.alias("intercept"), stderr.alias("slope_stderr"))
 
 
-# ------------------------------------------------------------- Student's t tail probability
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the regularised incomplete beta function (modified Lentz method)."""
-    tiny, eps = 1e-300, 1e-15
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """``I_x(a, b)`` for ``0 <= x <= 1``."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def t_two_sided_p(t: float, dof: float) -> float:
-    """Two-sided tail probability ``P(|T| >= |t|)`` of Student's t with ``dof`` degrees of freedom."""
-    if t is None or dof is None or dof <= 0 or math.isnan(t):
-        return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
-
-
-@pandas_udf(DoubleType())
-def t_two_sided_p_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
-    """Arrow-batched wrapper of :func:`t_two_sided_p` for a column of statistics."""
-    return pd.Series(
-        [None if (pd.isna(a) or pd.isna(b)) else t_two_sided_p(float(a), float(b)) for a, b in zip(t, dof)],
-        dtype="float64",
-    )
+# ------------------------------------------------------------- significance of a correlation
+
+
+def _tail_integral(slope: Column, power: Column, steps: int = 4000) -> Column:
+    """Integral of ``(cos d - slope * sin d) ** power`` from 0 to where it vanishes, by Simpson's rule.
+
+    The far end is cut where the integrand is below ``exp(-40)``.
+    """
+    reach = (80 / F.greatest(power, F.lit(1e-9))) / (slope + F.sqrt(slope * slope + 80 / F.greatest(power, F.lit(1e-9))))
+    end = F.least(F.lit(math.pi / 2) - F.atan(slope), reach)
+
+    def term(total: Column, i: Column) -> Column:
+        d = end * i / steps
+        shrink = F.log1p(-2 * F.pow(F.sin(d / 2), 2) - slope * F.sin(d))  # NULL where the integrand is 0
+        value = F.when(power == 0, 1.0).otherwise(F.coalesce(F.exp(power * shrink), F.lit(0.0)))
+        weight = F.when((i == 0) | (i == steps), 1).when(i % 2 == 1, 4).otherwise(2)
+        return total + weight * value
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(steps)), F.lit(0.0), term) * end / (3 * steps)
+
+
+def two_sided_p(r: Column, dof: Column) -> Column:
+    """Chance of a correlation at least as strong as ``r`` between unrelated variables.
+
+    With ``t = sqrt(dof) * tan(a)``, Student's density is a power of ``cos(a)``;
+    the answer is the integral beyond the observed angle over the whole one.
+    """
+    slope = F.abs(r) / F.sqrt((1 - F.abs(r)) * (1 + F.abs(r)))
+    power = dof.cast("double") - 1
+    beyond = F.exp(-power / 2 * F.log1p(slope * slope)) * _tail_integral(slope, power)
+    return beyond / _tail_integral(F.lit(0.0), power)
 
 
 def correlation_test(fit: DataFrame) -> DataFrame:
@@ -173,14 +141,12 @@ def correlation_test(fit: DataFrame) -> DataFrame:
 
     NULL when ``n < 3`` or ``r`` is NULL; 0 when ``|r| = 1``.
     """
-    ship_package(fit.sparkSession)
     n, r = F.col("n"), F.col("r")
     ok = (n >= 3) & r.isNotNull()
     perfect = F.abs(r) >= 1.0
     t = F.when(ok & ~perfect, r * F.sqrt((n - 2) / (1 - r * r)))
     with_t = fit.withColumn("t_stat", F.when(ok & perfect, F.signum(r) * F.lit(float("inf"))).otherwise(t))
-    p = F.when(ok & perfect, F.lit(0.0)).when(ok, t_two_sided_p_udf(F.col("t_stat"), (n - 2).cast("double")))
-    return with_t.withColumn("p_value", p)
+    return with_t.withColumn("p_value", F.when(ok & perfect, F.lit(0.0)).when(ok, two_sided_p(r, n - 2)))
 
 
 # ------------------------------------------------------------- histogram and box plot

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from bizlens.plans import dashboard, retail, sales, support, workforce
 from bizlens.plans.sales import SalesTables
 from bizlens.plans.workforce import WorkforceTables
-from bizlens.sources import write_report
+from bizlens.sources import input_version, write_report
 
 
 def _manifest(spark: SparkSession, written: list[tuple[str, str]], name_col: str) -> DataFrame:
@@ -36,14 +36,14 @@ def _manifest(spark: SparkSession, written: list[tuple[str, str]], name_col: str
     return out
 
 
-def _write_all(out_dir: str, outputs: list[tuple[str, Callable[[], DataFrame]]]) -> list[tuple[str, str]]:
-    return [(name, write_report(build(), os.path.join(out_dir, name))) for name, build in outputs]
+def _write_all(out_dir: str, version: str, outputs: list[tuple[str, Callable[[], DataFrame]]]) -> list[tuple[str, str]]:
+    return [(name, write_report(build(), os.path.join(out_dir, name, version))) for name, build in outputs]
 
 
-def curated_sales(spark: SparkSession, s: SalesTables, out_dir: str) -> SalesTables:
+def curated_sales(spark: SparkSession, s: SalesTables, out_dir: str, version: str) -> SalesTables:
     """Write current orders and distinct lines once; return the tables reading those copies."""
-    cur = write_report(s.current_orders(), os.path.join(out_dir, "_current_orders"))
-    lines = write_report(s.lines(), os.path.join(out_dir, "_lines"))
+    cur = write_report(s.current_orders(), os.path.join(out_dir, "_current_orders", version))
+    lines = write_report(s.lines(), os.path.join(out_dir, "_lines", version))
     return s.with_curated(spark.read.parquet(cur), spark.read.parquet(lines))
 
 
@@ -62,8 +62,9 @@ SALES_REPORTS: list[tuple[str, Callable[[SalesTables], DataFrame]]] = [
 
 def sales_report_refresh(spark: SparkSession, s: SalesTables, out_dir: str) -> DataFrame:
     """All nine sales reports from one derivation of current orders; manifest ``report_name, row_count``."""
-    cs = curated_sales(spark, s, out_dir)
-    written = _write_all(out_dir, [(name, (lambda f=f: f(cs))) for name, f in SALES_REPORTS])
+    version = input_version(s.categories, s.customers, s.products, s.shop_orders, s.order_lines)
+    cs = curated_sales(spark, s, out_dir, version)
+    written = _write_all(out_dir, version, [(name, (lambda f=f: f(cs))) for name, f in SALES_REPORTS])
     return _manifest(spark, written, "report_name")
 
 
@@ -82,7 +83,8 @@ WORKFORCE_REPORTS: list[tuple[str, Callable[[WorkforceTables], DataFrame]]] = [
 
 def workforce_report_refresh(spark: SparkSession, h: WorkforceTables, out_dir: str) -> DataFrame:
     """All nine workforce reports; manifest ``report_name, row_count``."""
-    written = _write_all(out_dir, [(name, (lambda f=f: f(h))) for name, f in WORKFORCE_REPORTS])
+    version = input_version(h.departments, h.job_grades, h.employees, h.performance_reviews, h.separations)
+    written = _write_all(out_dir, version, [(name, (lambda f=f: f(h))) for name, f in WORKFORCE_REPORTS])
     return _manifest(spark, written, "report_name")
 
 
@@ -100,20 +102,23 @@ DASHBOARD_DATASETS: list[tuple[str, Callable[[SalesTables], DataFrame]]] = [
 
 def dashboard_refresh(spark: SparkSession, s: SalesTables, out_dir: str) -> DataFrame:
     """Every dashboard dataset from one derivation of current orders; manifest ``dataset_name, row_count``."""
-    cs = curated_sales(spark, s, out_dir)
-    written = _write_all(out_dir, [(name, (lambda f=f: f(cs))) for name, f in DASHBOARD_DATASETS])
+    version = input_version(s.categories, s.customers, s.products, s.shop_orders, s.order_lines)
+    cs = curated_sales(spark, s, out_dir, version)
+    written = _write_all(out_dir, version, [(name, (lambda f=f: f(cs))) for name, f in DASHBOARD_DATASETS])
     return _manifest(spark, written, "dataset_name")
 
 
 def support_kpi_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Null report, cleaned tickets, features and the KPI tables; manifest ``output_name, row_count``."""
-    nulls = write_report(support.ticket_null_report(raw), os.path.join(out_dir, "ticket_null_report"))
-    clean = write_report(support.clean_tickets(raw), os.path.join(out_dir, "clean_tickets"))
-    feats_path = write_report(support.ticket_features(spark.read.parquet(clean)), os.path.join(out_dir, "ticket_features"))
+    version = input_version(raw)
+    nulls = write_report(support.ticket_null_report(raw), os.path.join(out_dir, "ticket_null_report", version))
+    clean = write_report(support.clean_tickets(raw), os.path.join(out_dir, "clean_tickets", version))
+    feats_path = write_report(support.ticket_features(spark.read.parquet(clean)), os.path.join(out_dir, "ticket_features", version))
     feats = spark.read.parquet(feats_path)
     written = [("ticket_null_report", nulls), ("clean_tickets", clean), ("ticket_features", feats_path)]
     written += _write_all(
         out_dir,
+        version,
         [
             ("monthly_support_kpis", lambda: support.monthly_support_kpis(feats)),
             ("csat_by_issue", lambda: support.csat_by_issue(feats)),
@@ -127,8 +132,10 @@ def support_kpi_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> Dat
 
 def retail_pricing_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Profile, clean, derive features and write every retail summary; manifest ``output_name, row_count``."""
+    version = input_version(raw)
     written = _write_all(
         out_dir,
+        version,
         [
             ("retail_profile", lambda: retail.profile(raw)),
             ("retail_null_report", lambda: support.null_report(raw)),
@@ -136,11 +143,12 @@ def retail_pricing_report(spark: SparkSession, raw: DataFrame, out_dir: str) ->
             ("retail_cleaning_audit", lambda: retail.cleaning_audit(raw)),
         ],
     )
-    feats_path = write_report(retail.retail_features(retail.clean_retail(raw)), os.path.join(out_dir, "retail_features"))
+    feats_path = write_report(retail.retail_features(retail.clean_retail(raw)), os.path.join(out_dir, "retail_features", version))
     feats = spark.read.parquet(feats_path)
     written.append(("retail_features", feats_path))
     written += _write_all(
         out_dir,
+        version,
         [
             ("retail_category_summary", lambda: retail.category_summary(feats)),
             ("retail_category_revenue", lambda: retail.category_revenue(feats)),

@@ -82,10 +82,13 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """Each ``line_id`` once; repeated deliveries of a line are identical copies."""
-    return order_lines.select("line_id", "order_id", "product_id", "quantity", "unit_price").dropDuplicates(
-        ["line_id"]
-    )
+    """Each ``line_id`` once; repeated deliveries of a line are identical copies.
+
+    Copies share their order, so dealing rows out by ``order_id`` brings them
+    together and also serves the sums and joins per order that follow.
+    """
+    lines = order_lines.select("line_id", "order_id", "product_id", "quantity", "unit_price")
+    return lines.repartition("order_id").dropDuplicates(["order_id", "line_id"])
 
 
 def line_revenue() -> F.Column:
@@ -602,12 +605,12 @@ def sku_abc_tiers(s: SalesTables, a: float = 0.70, b: float = 0.90) -> DataFrame
 
 
 def abc_tier_expr(cum: str, total: str, a: float = 0.70, b: float = 0.90) -> F.Column:
-    """'A' while the running share is at most ``a``, 'B' up to ``b``, else 'C' (exact decimal test)."""
+    """'A' while the running share is at most ``a``, 'B' up to ``b``, else 'C' (exact decimal test); 'C' without revenue."""
     ca = F.lit(str(a)).cast("decimal(10,4)")
     cb = F.lit(str(b)).cast("decimal(10,4)")
     cum_c, tot_c = F.col(cum), F.col(total)
     return (
-        F.when(cum_c <= tot_c * ca, F.lit("A")).when(cum_c <= tot_c * cb, F.lit("B")).otherwise(F.lit("C"))
+        F.when(tot_c == 0, F.lit("C")).when(cum_c <= tot_c * ca, F.lit("A")).when(cum_c <= tot_c * cb, F.lit("B")).otherwise(F.lit("C"))
     )
 
 
@@ -619,6 +622,38 @@ c AS (SELECT product_id, revenue,
              sum(revenue) OVER (ORDER BY revenue DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
              sum(revenue) OVER () AS total FROM r)
 SELECT product_id, revenue, CASE WHEN total = 0 THEN NULL ELSE CAST(cum AS DOUBLE) / CAST(total AS DOUBLE) END AS cum_share,
-       CASE WHEN cum <= total * 0.70 THEN 'A' WHEN cum <= total * 0.90 THEN 'B' ELSE 'C' END AS abc_tier
+       CASE WHEN total = 0 THEN 'C' WHEN cum <= total * 0.70 THEN 'A' WHEN cum <= total * 0.90 THEN 'B' ELSE 'C' END AS abc_tier
 FROM c
 """
+
+
+# ---------------------------------------------------------------- customer_churn_by_region
+
+
+def customer_churn_by_region(s: SalesTables, year: int = 2024) -> DataFrame:
+    """Per region, last year's buyers and the share of them without a completed order in ``year``.
+
+    Orders are reduced to two flags per customer before they meet the customer table.
+    """
+    when = F.year("order_date")
+    years = completed_orders(s).where(when.isin(year - 1, year)).groupBy("customer_id").agg(
+        F.bool_or(when == year - 1).alias("_last"), F.bool_or(when == year).alias("_this")
+    )
+    regions = s.customers.where(F.col("region_name").isNotNull()).select("customer_id", "region_name")
+    buyers = years.where("_last").join(regions, "customer_id")
+    g = buyers.groupBy("region_name").agg(
+        F.count(F.lit(1)).alias("buyers_last_year"), F.count_if(~F.col("_this")).alias("churned")
+    )
+    return g.select(
+        "region_name", "buyers_last_year", "churned", pct_half_up("churned", "buyers_last_year", 1).alias("churn_rate_pct")
+    )
+
+
+CUSTOMER_CHURN_BY_REGION_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+y AS (SELECT customer_id, bool_or(year(order_date) = 2023) AS l, bool_or(year(order_date) = 2024) AS t
+      FROM cur WHERE status = 'completed' GROUP BY customer_id)
+SELECT region_name, count(*) AS buyers_last_year, count(*) FILTER (WHERE NOT t) AS churned,
+       {pct_half_up_sql("count(*) FILTER (WHERE NOT t)", "count(*)", 1)} AS churn_rate_pct
+FROM y JOIN customers USING (customer_id) WHERE l AND region_name IS NOT NULL GROUP BY region_name
+"""

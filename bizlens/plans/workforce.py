@@ -410,13 +410,13 @@ ORDER BY female_pct DESC, dept_id
 # ---------------------------------------------------------------- exit_reasons
 
 
-def exit_reasons(h: WorkforceTables, max_names: int | None = None, collation: str | None = None) -> DataFrame:
+def exit_reasons(h: WorkforceTables, collation: str | None = None) -> DataFrame:
     """Frequency of each (reason, type), its share of all exits, and the sorted employee names.
 
     Text compares exactly by default. ``collation`` (for example
     ``UNICODE_CI_AI``) groups reasons and types and sorts names ignoring case
     and accents instead. The name list is the report's content, so it grows
-    with the group; ``max_names`` optionally bounds it for display.
+    with the group.
     """
     seps = h.separations.select("emp_id", "reason", "sep_type")
     names = h.employees.select("emp_id", "full_name")
@@ -427,7 +427,6 @@ def exit_reasons(h: WorkforceTables, max_names: int | None = None, collation: st
     g = joined.groupBy("reason", "sep_type").agg(
         F.count(F.lit(1)).alias("frequency"), F.array_sort(F.collect_list("full_name")).alias("_names")
     )
-    names = F.col("_names") if max_names is None else F.slice(F.col("_names"), 1, max_names)
     # One row per (reason, type): the grand total is a window over that small aggregate.
     total = F.sum("frequency").over(Window.partitionBy())
     return g.select(
@@ -435,7 +434,7 @@ def exit_reasons(h: WorkforceTables, max_names: int | None = None, collation: st
         "sep_type",
         F.col("frequency").cast("bigint").alias("frequency"),
         pct_half_up("frequency", total, 1).alias("pct_of_all_exits"),
-        F.array_join(names, ", ").alias("employees"),
+        F.array_join("_names", ", ").alias("employees"),
     ).orderBy(F.desc("frequency"), F.asc_nulls_last("reason"), "sep_type")
 
 

@@ -1,7 +1,7 @@
 """Readers and writers: typed table scans, literal rows, raw exports and report sinks."""
 
 from bizlens.sources.tables import SCHEMAS, read_table, read_tables, table_path
-from bizlens.sources.files import load_rows, read_raw_export, write_report, committed_path
+from bizlens.sources.files import load_rows, read_raw_export, write_report, committed_path, input_version
 
 __all__ = [
     "SCHEMAS",
@@ -11,5 +11,6 @@ __all__ = [
     "load_rows",
     "read_raw_export",
     "write_report",
+    "input_version",
     "committed_path",
 ]

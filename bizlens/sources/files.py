@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -41,6 +42,23 @@ def read_raw_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     )
 
 
+def input_version(*tables: DataFrame) -> str:
+    """A short name for the present content of ``tables``; it changes when a file is added, removed or rewritten.
+
+    Tables that are not read from files are identified by their rows.
+    """
+    found = []
+    for df in tables:
+        spark, files = df.sparkSession, df.inputFiles()
+        for name in files:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+            found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+        if not files:
+            found.append(str(tuple(df.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())))
+    return "input-" + hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def committed_path(spark: SparkSession, target: str) -> str | None:
     """The committed attempt of a report folder written by :func:`write_report`, if any."""
     jvm = spark._jvm
@@ -61,7 +79,8 @@ def write_report(df: DataFrame, target: str, fmt: str = "parquet") -> str:
     Each attempt writes into its own sub-folder of ``target``; Spark's commit
     protocol marks it with ``_SUCCESS``. A rerun or a restart after a stop
     finds the committed attempt and reuses it instead of writing again, so
-    nothing already written is ever deleted or duplicated.
+    nothing already written is ever deleted or duplicated. Give each state of
+    the input a ``target`` of its own, named by :func:`input_version`.
     """
     done = committed_path(df.sparkSession, target)
     if done is not None:

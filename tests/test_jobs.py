@@ -6,7 +6,8 @@ import tempfile
 import pytest
 
 from bizlens import jobs
-from bizlens.plans import audits, sales
+from bizlens.operators.cleaning import coerce_number
+from bizlens.plans import audits, ingest, sales, support
 from bizlens.plans.refresh import DASHBOARD_DATASETS, SALES_REPORTS, WORKFORCE_REPORTS
 from bizlens.plans.support import CLEAN_TICKETS_CTE
 from tests.conftest import assert_same, data_dir, duck
@@ -97,3 +98,61 @@ def test_support_and_retail_runs(spark):
     ret = _counts(jobs.retail_pricing_report(spark, base, _fresh("retail")))
     assert len(ret) == 16 and ret["units_distribution"] == 30 and ret["discount_margin_fitted_line"] == 100
     assert ret == {name: getattr(jobs, name)(spark, base).count() for name in ret}
+
+
+def test_order_status_merge_resumes_without_loss(spark):
+    """Stopped after the first version; then more orders arrive, some of them older than what was merged."""
+    orders = spark.read.parquet(os.path.join(data_dir("sf0.01"), "shop_orders.parquet"))
+    folder, out = _fresh("orders"), _fresh("merge-stop")
+    some = os.path.join(folder, "some")
+    orders.where("order_id % 5 <> 0").write.parquet(some)
+
+    class Stop(Exception):
+        pass
+
+    written, write = [], ingest.write_report
+
+    def once(df, target, *args):
+        if written:
+            raise Stop
+        written.append(target)
+        return write(df, target, *args)
+
+    ingest.write_report = once
+    try:
+        with pytest.raises(Stop):
+            ingest.order_status_merge(spark, spark.read.parquet(some), out)
+    finally:
+        ingest.write_report = write
+    got = ingest.order_status_merge(spark, orders, out)
+    want = sales.current_orders(orders)
+    assert got.exceptAll(want.select(got.columns)).count() == 0 and got.count() == want.count()
+    before = sorted(os.listdir(out))
+    ingest.order_status_merge(spark, orders, out)
+    assert sorted(os.listdir(out)) == before
+
+
+def test_refresh_follows_changed_input(spark):
+    base, out = data_dir("sf0.01"), _fresh("tickets-changed")
+    raw = support.read_tickets(spark, base)
+    part = os.path.join(_fresh("tickets-part"), "part")
+    raw.where("row_id % 2 = 0").write.parquet(part)
+    small = ingest.ticket_export_ingest(spark, spark.read.parquet(part), out).first()
+    full = ingest.ticket_export_ingest(spark, raw, out).first()
+    assert small.rows_read < full.rows_read == raw.count()
+    assert full.rows_read == full.rows_invalid + full.duplicates_dropped + full.rows_written
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_churn_and_workload(spark, scale):
+    base = data_dir(scale)
+    assert_same(jobs.customer_churn_by_region(spark, base), sales.CUSTOMER_CHURN_BY_REGION_SQL, base)
+    assert_same(jobs.agent_workload_balance(spark, base), support.AGENT_WORKLOAD_BALANCE_SQL, base)
+
+
+def test_numbers_are_read_strictly(spark):
+    # Made-up texts: suffixes and hexadecimal forms are no numbers.
+    texts = ["12d", "12f", "0x1p3", "12", " 7", "12.0", "NaN", "", "n/a"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(coerce_number("t")).collect()]
+    assert got == [None, None, None, 12.0, 7.0, 12.0, None, None, None]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from bizlens import jobs
-from bizlens.operators.stats import exact_quantiles, t_two_sided_p
+from bizlens.operators.stats import correlation_test, exact_quantiles
 from bizlens.plans import retail
 from tests.conftest import assert_same, data_dir, duck
 
@@ -36,12 +36,15 @@ def test_matches_sql(spark, scale, name, job, sql, ordered):
     assert_same(job(spark, base), sql, base, ordered=ordered, tol=1e-9)
 
 
-def test_pvalue_closed_form():
-    # x = 1..4, y = 2, 1, 7, 6: r = 0.789352..., n = 4.
-    x, y = np.array([1, 2, 3, 4.0]), np.array([2, 1, 7, 6.0])
-    r = np.corrcoef(x, y)[0, 1]
-    t = r * math.sqrt(2 / (1 - r * r))
-    assert abs(t_two_sided_p(t, 2) - 0.210648) < 1e-6
+def test_pvalues_against_closed_forms(spark):
+    # One and two degrees of freedom have closed forms; for very many rows Student's t is normal.
+    rows = [(3, 0.6), (4, 0.789352217), (10**12 + 2, 2e-6), (2, 0.5), (5, 1.0), (9, None)]
+    got = [r.p_value for r in correlation_test(spark.createDataFrame(rows, "n long, r double").coalesce(1)).collect()]
+    t = 0.6 / math.sqrt(1 - 0.36)
+    assert abs(got[0] - (1 - 2 / math.pi * math.atan(t))) < 1e-9
+    assert abs(got[1] - 0.210648) < 1e-6
+    assert abs(got[2] / math.erfc(2 / math.sqrt(2)) - 1) < 1e-6
+    assert got[3:] == [None, 0.0, None]
 
 
 def test_pvalue_job(spark):
