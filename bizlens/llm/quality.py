@@ -13,12 +13,12 @@ WINDOW = 8  # words of a repeated passage
 MAX_FALSE = 0.02  # share of good documents that may be rejected, per stratum
 MAX_DOUBT = 0.05  # chance that any guarantee fails
 
-#: Rule -> measure, and the cutoffs it may get; a document above its cutoff is rejected.
+#: Rule -> a ratio of two counts, and the cutoffs it may get; a document above its cutoff is rejected.
 RULES = {
-    "symbols": (F.try_divide("n_symbols", "word_chars"), [0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3]),
-    "lines": (F.try_divide("n_dup_lines", "n_lines"), [0.05, 0.1, 0.2, 0.3, 0.5]),
-    "repeats": (F.try_divide("n_repeat_words", "n_words"), [0.02, 0.05, 0.1, 0.2]),
-    "word length": (F.try_divide("word_chars", "n_words"), [8.0, 10.0, 12.0, 15.0, 20.0]),
+    "symbols": ("n_symbols", "word_chars", [0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3]),
+    "lines": ("n_dup_lines", "n_lines", [0.05, 0.1, 0.2, 0.3, 0.5]),
+    "repeats": ("n_repeat_words", "n_words", [0.02, 0.05, 0.1, 0.2]),
+    "word length": ("word_chars", "n_words", [8.0, 10.0, 12.0, 15.0, 20.0]),
 }
 
 
@@ -102,8 +102,8 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, max_false: float = MA
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     tests = [
-        F.struct(F.lit(name).alias("rule"), F.lit(float(c)).alias("cutoff"), (value > c).alias("rejected"))
-        for name, (value, cutoffs) in RULES.items()
+        F.struct(F.lit(name).alias("rule"), F.lit(float(c)).alias("cutoff"), (F.try_divide(part, whole) > c).alias("rejected"))
+        for name, (part, whole, cutoffs) in RULES.items()
         for c in cutoffs
     ]
     counts = (
@@ -128,7 +128,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = stored(measure(docs).withColumn("base_failed", failed), "measures")
     cutoffs = stored(choose_cutoffs(measured, labels), "cutoffs")
-    above = [F.coalesce(value > F.col("cutoffs")[name], F.lit(False)) for name, (value, _) in RULES.items()]
+    above = [F.coalesce(F.try_divide(part, whole) > F.col("cutoffs")[name], F.lit(False)) for name, (part, whole, _) in RULES.items()]
     return measured.join(cutoffs, "stratum", "left").withColumn("kept", ~F.array_contains(F.array("base_failed", *above), True))
 
 
