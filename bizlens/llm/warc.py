@@ -200,7 +200,7 @@ def normalise(records: DataFrame, folder: str) -> DataFrame:
                         offset += len(member)
                 yield _batch([(path, index)], "archive string, index string")
 
-    spread = archives.repartition(partitions(spark), "archive")
+    spread = archives.repartition(partitions(spark))
     return stored(spread.mapInArrow(run, "archive string, index string"), "warc-archives")
 
 
@@ -221,7 +221,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows = []
                 yield _batch(rows, PAGES)
 
-    return archives.repartition(partitions(archives.sparkSession), "archive").mapInArrow(run, PAGES)
+    return archives.repartition(partitions(archives.sparkSession)).mapInArrow(run, PAGES)
 
 
 def _page_row(member: bytes) -> tuple:
