@@ -6,11 +6,17 @@ import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
-CACHE_WORDS = 1 << 19  # words whose ids a worker remembers
-TAILS = frozenset(",.!?;:|")
+CACHE_WORDS = 1 << 20  # words whose ids a worker remembers
+PIECES = 1 << 14  # parts of words whose ids a worker remembers
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+#: Words of Latin letters, digits and ASCII marks, after at most one space or line end.
+LATIN = re.compile(rf"[ \n]?[!-~{LETTERS}]+").fullmatch
+#: Where byte-level tokenizers cut such words: English endings, letters, digits, marks.
+CUT = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[0-9]+| ?[^ \n0-9{LETTERS}]+|\n").findall
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -42,32 +48,29 @@ class Encoder(dict):
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.odd = re.compile("|".join([r"[^\S \n]|  |\n\n| \n|\n ", *map(re.escape, special)])).search
+        self.piece = lru_cache(PIECES)(self._piece)
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def letters_only(self, word: str) -> bytes:
-        """Ids of a space and a word of Latin letters, which the tokenizer would not cut: straight from its merges."""
-        ids = [t.id for t in self.model.tokenize(f" {word}".encode().decode("latin-1").translate(self.letters))]
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a piece that the tokenizer would not cut: straight from its merges."""
+        if piece.isascii() and piece != "\n":
+            spelled = piece.replace(" ", self.letters[ord(" ")])
+        else:
+            spelled = piece.encode().decode("latin-1").translate(self.letters)
+        ids = [t.id for t in self.model.tokenize(spelled)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def word(self, word: str) -> bytes:
+        """Ids of a word with the space or line end before it; words of other scripts go to the tokenizer."""
+        return b"".join(map(self.piece, CUT(word))) if LATIN(word) else self.whole(word)
+
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 2 and word[-1] in TAILS and word[-2].isalpha():
-            ids = self[word[:-1]] + self._tail(word[-1])
-        elif word.isalpha() and max(word) < "\u0250":
-            ids = self.letters_only(word)
-        else:
-            ids = self.whole(word if word[:1] == "\n" else f" {word}")
-        self[word] = ids
+        ids = self[word] = self.word(word if word[:1] == "\n" else f" {word}")
         return ids
 
-    def _tail(self, mark: str) -> bytes:
-        key = f"\n\n{mark}"  # no word looks like this
-        if key not in self:
-            self[key] = self.whole(mark)
-        return self[key]
-
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text``; none for NULL or an empty text."""
         if not text:
@@ -77,7 +80,7 @@ class Encoder(dict):
         if len(self) > CACHE_WORDS:
             self.clear()
         first, *words = text.replace("\n", " \n").split(" ")
-        return b"".join([self.whole(first) if first else b"", *map(self.__getitem__, words)])
+        return b"".join([self.word(first) if first else b"", *map(self.__getitem__, words)])
 
 
 _ENCODERS: dict[str, Encoder] = {}
