@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizlens.plans import audits, dashboard, ingest, refresh, retail, sales, support, workforce
+from bizlens.plans import audits, baskets, dashboard, ingest, month_close, refresh, retail, sales, support, workforce
 from bizlens.session import work_dir
 from bizlens.sources.tables import table_path
 from bizlens.streaming import common as stream_common
@@ -85,6 +85,17 @@ def customer_churn_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.customer_churn_by_region(_sales(spark, base_dir))
 
 
+def cross_sell_companions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five products per product that share its orders most clearly beyond chance."""
+    return baskets.cross_sell_companions(_sales(spark, base_dir))
+
+
+def month_close_restatement(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes each month's revenue as known at its close; returns it with what changed since."""
+    target = out_dir or work_dir(spark, "month_close_restatement")
+    return month_close.month_close_restatement(spark, _sales(spark, base_dir), target)
+
+
 def sku_abc_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """ABC tier of every product by running share of completed revenue."""
     return sales.sku_abc_tiers(_sales(spark, base_dir))
@@ -98,6 +109,11 @@ def _hr(spark: SparkSession, base_dir: str) -> workforce.WorkforceTables:
     return workforce.WorkforceTables.read(spark, base_dir)
 
 
+def voluntary_exit_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of employees per grade who have not left voluntarily after each month of tenure."""
+    return workforce.voluntary_exit_survival(_hr(spark, base_dir))
+
+
 def headcount_vs_cap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active headcount per department against its cap."""
     return workforce.headcount_vs_cap(_hr(spark, base_dir))

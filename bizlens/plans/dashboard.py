@@ -20,6 +20,7 @@ from bizlens.plans.sales import (
     REORDER_NOW,
     SalesTables,
     completed_order_revenue,
+    completed_orders,
     status_priority,
 )
 from bizlens.plans.sqlfrag import CURRENT_ORDERS_CTE, pct_half_up_sql, ratio_half_up_sql
@@ -288,6 +289,11 @@ def _month_text(mi: F.Column) -> F.Column:
     return F.format_string("%04d-%02d", F.floor(mi / 12).cast("int"), (mi % 12 + 1).cast("int"))
 
 
+def orders_with_lines(s: SalesTables) -> DataFrame:
+    """Completed orders that have a line; neither copies nor amounts of lines matter."""
+    return completed_orders(s).join(s.order_lines.select("order_id"), "order_id", "left_semi")
+
+
 def purchase_cohort_retention(s: SalesTables) -> DataFrame:
     """Share of each first-purchase month's customers who buy again n months later.
 
@@ -295,7 +301,7 @@ def purchase_cohort_retention(s: SalesTables) -> DataFrame:
     customer with many orders is at most one row per month.
     """
     active = (
-        completed_order_revenue(s)
+        orders_with_lines(s)
         .select("customer_id", _month_index(F.col("order_date")).alias("mi"))
         .distinct()
     )
@@ -342,7 +348,7 @@ def approx_monthly_buyers(s: SalesTables, rsd: float = 0.01) -> DataFrame:
     buyers never gathers a customer list in one place; ``rsd`` is the
     relative standard deviation of the estimate.
     """
-    per_order = completed_order_revenue(s).select("customer_id", month_key("order_date").alias("month"))
+    per_order = orders_with_lines(s).select("customer_id", month_key("order_date").alias("month"))
     customers = s.customers.where(F.col("region_id").isNotNull()).select("customer_id", "region_name")
     joined = per_order.join(customers, "customer_id")
     rolled = joined.groupingSets([["region_name", "month"], ["month"]], "region_name", "month").agg(

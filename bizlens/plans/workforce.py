@@ -532,3 +532,51 @@ SELECT strftime(month_start, '%Y-%m') AS month, CAST(exits AS BIGINT) AS exits,
        {pct_half_up_sql('exits * 12', 'hc_sum', 1)} AS rolling_attrition_pct
 FROM w ORDER BY month
 """
+
+
+# ---------------------------------------------------------------- voluntary_exit_survival
+
+
+def voluntary_exit_survival(h: WorkforceTables, as_of: str = AS_OF) -> DataFrame:
+    """Per grade and month of tenure, the Kaplan-Meier share of employees who have not left voluntarily.
+
+    Employees are reduced to counts per grade and month first; the running
+    product then covers one row per month of tenure.
+    """
+    end = F.lit(as_of).cast("date")
+    people = h.employees.where(F.col("hire_date") <= end).select("emp_id", "grade_id", "hire_date")
+    people = people.join(F.broadcast(h.job_grades.select("grade_id")), "grade_id", "left_semi")
+    left = h.separations.where(F.col("sep_date") <= end).join(people, "emp_id").where(F.col("sep_date") >= F.col("hire_date"))
+    first = left.groupBy("emp_id").agg(F.min(F.struct("sep_date", "sep_id", "sep_type")).alias("sep"))
+    tenure = people.join(first, "emp_id", "left").select(
+        "grade_id",
+        whole_months("hire_date", F.coalesce("sep.sep_date", end)).alias("tenure_months"),
+        F.coalesce(F.col("sep.sep_type") == "voluntary", F.lit(False)).alias("exit"),
+    )
+    ended = tenure.groupBy("grade_id", "tenure_months").agg(F.count("*").alias("ended"), F.count_if("exit").alias("exits"))
+    longest = ended.groupBy("grade_id").agg(F.max("tenure_months").alias("m"))
+    months = longest.select("grade_id", F.explode(F.sequence(F.lit(0), "m")).alias("tenure_months"))
+    by_month = Window.partitionBy("grade_id").orderBy("tenure_months")
+    counts = months.join(ended, ["grade_id", "tenure_months"], "left").na.fill(0, ["ended", "exits"]).withColumn(
+        "at_risk", F.sum("ended").over(by_month.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    )
+    stay = 1 - F.col("exits") / F.col("at_risk")
+    curve = counts.withColumn("survival", F.product(stay).over(by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return curve.join(_grades(h), "grade_id").select(
+        "grade_id", "grade_label", "tenure_months", "at_risk", "exits", "survival"
+    )
+
+
+VOLUNTARY_EXIT_SURVIVAL_SQL = """
+WITH p AS (SELECT emp_id, grade_id, grade_label, hire_date FROM employees JOIN job_grades USING (grade_id) WHERE hire_date <= DATE '2024-12-31'),
+f AS (SELECT DISTINCT ON (emp_id) emp_id, sep_date, sep_type FROM separations JOIN p USING (emp_id)
+      WHERE sep_date BETWEEN hire_date AND DATE '2024-12-31' ORDER BY emp_id, sep_date, sep_id),
+t AS (SELECT grade_id, grade_label, hire_date AS s, coalesce(sep_date, DATE '2024-12-31') AS e, coalesce(sep_type = 'voluntary', false) AS x
+      FROM p LEFT JOIN f USING (emp_id)),
+m AS (SELECT *, CAST((year(e) - year(s)) * 12 + month(e) - month(s) - CASE WHEN day(e) < day(s) THEN 1 ELSE 0 END AS INTEGER) AS k FROM t),
+n AS (SELECT grade_id, grade_label, max(k) AS longest FROM m GROUP BY ALL),
+g AS (SELECT grade_id, grade_label, CAST(unnest(range(0, longest + 1)) AS INTEGER) AS tenure_months FROM n),
+r AS (SELECT g.*, (SELECT count(*) FROM m WHERE m.grade_id = g.grade_id AND m.k >= g.tenure_months) AS at_risk,
+             (SELECT count(*) FROM m WHERE m.grade_id = g.grade_id AND m.k = g.tenure_months AND m.x) AS exits FROM g)
+SELECT *, product(1 - exits / at_risk) OVER (PARTITION BY grade_id ORDER BY tenure_months) AS survival FROM r
+"""
