@@ -224,6 +224,10 @@ def approx_agent_handle_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 # Retail demand and pricing -------------------------------------------------
 
 
+def _retail_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return retail.retail_measures(retail.clean_retail(retail.read_retail(spark, base_dir)))
+
+
 def _retail_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return retail.retail_features(retail.clean_retail(retail.read_retail(spark, base_dir)))
 
@@ -240,12 +244,12 @@ def retail_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def retail_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-category products, revenue and mean margin, discount and units."""
-    return retail.category_summary(_retail_features(spark, base_dir))
+    return retail.category_summary(_retail_measures(spark, base_dir))
 
 
 def retail_category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per category, smallest first."""
-    return retail.category_revenue(_retail_features(spark, base_dir))
+    return retail.category_revenue(_retail_measures(spark, base_dir))
 
 
 def abc_tier_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,42 +259,42 @@ def abc_tier_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def discount_margin_relation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correlation and least-squares line of margin on discount."""
-    return retail.discount_margin_relation(_retail_features(spark, base_dir))
+    return retail.discount_margin_relation(_retail_measures(spark, base_dir))
 
 
 def discount_margin_pvalue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-sided significance of the discount-margin correlation."""
-    return retail.discount_margin_pvalue(_retail_features(spark, base_dir))
+    return retail.discount_margin_pvalue(_retail_measures(spark, base_dir))
 
 
 def discount_margin_fitted_line(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted margin-on-discount line at 100 points from 0 to 0.40."""
-    return retail.discount_margin_fitted_line(_retail_features(spark, base_dir))
+    return retail.discount_margin_fitted_line(_retail_measures(spark, base_dir))
 
 
 def margin_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot statistics of margin percentage per category."""
-    return retail.margin_distribution(_retail_features(spark, base_dir))
+    return retail.margin_distribution(_retail_measures(spark, base_dir))
 
 
 def units_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thirty-bin histogram of units sold with mean and median."""
-    return retail.units_distribution(_retail_features(spark, base_dir))
+    return retail.units_distribution(_retail_measures(spark, base_dir))
 
 
 def supplier_discount(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean discount percentage per supplier."""
-    return retail.supplier_discount(_retail_features(spark, base_dir))
+    return retail.supplier_discount(_retail_measures(spark, base_dir))
 
 
 def supplier_margin_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue, margin and discount per retail supplier, ranked by revenue."""
-    return retail.supplier_margin_scorecard(_retail_features(spark, base_dir))
+    return retail.supplier_margin_scorecard(_retail_measures(spark, base_dir))
 
 
 def margin_by_discount_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean margin percentage per discount band."""
-    return retail.margin_by_discount_band(_retail_features(spark, base_dir))
+    return retail.margin_by_discount_band(_retail_measures(spark, base_dir))
 
 
 def retail_key_findings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -300,7 +304,7 @@ def retail_key_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log-log elasticity of units on sell price per category."""
-    return retail.price_elasticity(_retail_features(spark, base_dir))
+    return retail.price_elasticity(_retail_measures(spark, base_dir))
 
 
 def retail_profile(spark: SparkSession, base_dir: str) -> DataFrame:

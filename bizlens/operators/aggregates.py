@@ -42,6 +42,19 @@ def attach_scalar(df: DataFrame, stats: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(stats))
 
 
+def attach_by_group(df: DataFrame, stats: DataFrame, key: str) -> DataFrame:
+    """Attach the columns of ``stats``, one row per ``key``, to every row without moving ``df``.
+
+    For keys with few values, such as categories: all of ``stats`` reaches
+    every task as one map. Rows whose key is NULL or not in ``stats`` get NULLs.
+    """
+    names = [c for c in stats.columns if c != key]
+    entries = F.collect_list(F.struct(F.col(key), F.struct(*names)))
+    one = stats.where(F.col(key).isNotNull()).agg(F.map_from_entries(entries).alias("_stats"))
+    found = attach_scalar(df, one).withColumn("_stats", F.try_element_at("_stats", F.col(key)))
+    return found.select(*df.columns, *[F.col(f"_stats.{c}").alias(c) for c in names])
+
+
 def safe_share(part: Column, whole: Column) -> Column:
     """``100 * part / whole``, NULL when ``whole`` is 0."""
     return F.try_divide(part * 100, F.nullif(whole, F.lit(0)))

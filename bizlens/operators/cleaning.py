@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.operators.aggregates import attach_by_group, attach_scalar
 from bizlens.operators.stats import exact_quantiles
 
 
@@ -59,8 +60,7 @@ def cap_outliers(df: DataFrame, col: str, q: float = 0.99, flag_col: str = "_was
     Adds ``cap_col`` (the quantile) and ``flag_col`` (whether the row was capped).
     """
     cap = exact_quantiles(df, col, {cap_col: q}).select(cap_col)
-    # The quantile is one row.
-    joined = df.crossJoin(F.broadcast(cap))
+    joined = attach_scalar(df, cap)
     above = F.col(col) > F.col(cap_col)
     return joined.withColumn(flag_col, above).withColumn(col, F.when(above, F.col(cap_col)).otherwise(F.col(col)))
 
@@ -70,16 +70,15 @@ def impute_by_group_ratio(
 ) -> DataFrame:
     """Fill a missing ``target`` with ``basis * median(target) / median(basis)`` of its group.
 
-    Both medians are over the group's rows where ``target`` is present.
+    Both medians are over the group's rows where ``target`` is present. There
+    must be few groups, as their ratios are sent to every task.
     Rows whose group is NULL or has no known ``target`` get ``basis * fallback``.
     Adds ``flag_col`` (was missing) and ``fallback_col`` (used the fallback).
     """
     known = df.where(F.col(group).isNotNull() & F.col(target).isNotNull())
-    med_t = exact_quantiles(known, target, {"_mt": 0.5}, [group])
-    med_b = exact_quantiles(known, basis, {"_mb": 0.5}, [group])
-    ratios = med_t.join(med_b.drop("n"), group).select(group, F.try_divide("_mt", "_mb").alias("_ratio"))
-    # One row per group; Spark broadcasts it when its measured size allows.
-    with_ratio = df.join(ratios, group, "left")
+    median = lambda c: F.percentile(F.col(c).cast("double"), 0.5)
+    ratios = known.groupBy(group).agg(F.try_divide(median(target), median(basis)).alias("_ratio"))
+    with_ratio = attach_by_group(df, ratios, group)
     missing = F.col(target).isNull()
     filled = (
         F.when(~missing, F.col(target))

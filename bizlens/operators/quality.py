@@ -67,9 +67,9 @@ def check_constraints(tables: Mapping[str, DataFrame], rules: Sequence) -> DataF
             df = groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations"))
             parts.append((i, df.select(F.lit(r.table).alias("table_name"), F.lit(r.rule).alias("rule"), "violations")))
         elif isinstance(r, ForeignKey):
-            child = tables[r.table].select(F.col(r.col).alias("_k")).where(F.col("_k").isNotNull())
+            child = tables[r.table].groupBy(F.col(r.col).alias("_k")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_k").isNotNull())
             parent = tables[r.parent].select(F.col(r.parent_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-            orphans = child.join(parent, "_k", "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+            orphans = child.join(parent, "_k", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
             parts.append((i, orphans.select(F.lit(r.table).alias("table_name"), F.lit(r.rule).alias("rule"), "violations")))
         else:
             raise TypeError(f"unknown rule {r!r}")

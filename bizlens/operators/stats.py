@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.operators.aggregates import attach_by_group
 from bizlens.operators.windows import ordered_position
 
 
@@ -195,7 +196,10 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
 
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Quartiles, 1.5 IQR whiskers and outlier count per group; ordered by median descending."""
+    """Quartiles, 1.5 IQR whiskers and outlier count per group; ordered by median descending.
+
+    There must be few groups, as their quartiles are sent to every task.
+    """
     rows = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, value)
     qs = exact_quantiles(rows, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, [group])
     fences = qs.select(
@@ -208,7 +212,7 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi_fence"),
     )
     # A value is outside the whiskers exactly when it is outside the fences.
-    joined = rows.join(fences, group)
+    joined = attach_by_group(rows, fences, group)
     v = F.col(value)
     g = joined.groupBy(group, "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo_fence"), v)).alias("whisker_low"),

@@ -348,9 +348,9 @@ def approx_monthly_buyers(s: SalesTables, rsd: float = 0.01) -> DataFrame:
     buyers never gathers a customer list in one place; ``rsd`` is the
     relative standard deviation of the estimate.
     """
-    per_order = orders_with_lines(s).select("customer_id", month_key("order_date").alias("month"))
+    active = orders_with_lines(s).select("customer_id", month_key("order_date").alias("month")).distinct()
     customers = s.customers.where(F.col("region_id").isNotNull()).select("customer_id", "region_name")
-    joined = per_order.join(customers, "customer_id")
+    joined = active.join(customers, "customer_id")
     rolled = joined.groupingSets([["region_name", "month"], ["month"]], "region_name", "month").agg(
         F.approx_count_distinct("customer_id", rsd).alias("buyers_estimate"), F.grouping("region_name").alias("_g")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.functions import month_key, pct_half_up
+from bizlens.operators.joins import join_spread
 from bizlens.operators.windows import ordered_position
 
 MONEY = "decimal(38,2)"
@@ -67,9 +68,8 @@ def scenario_costs(cost_items: DataFrame, scenarios: DataFrame, budgets: DataFra
         (F.col("_subtotal") * (F.lit(1) + F.col("_waste")) + F.col("_change_orders")).cast(MONEY).alias("project_total"),
     ).join(budgets, "project_id", "left")
     totals = totals.withColumn("headroom", (F.col("budget") - F.col("project_total")).cast(MONEY))
-    return costed.select("project_id", "item_id", "scenario", "is_labour", "base_estimate", "line_cost").join(
-        totals, ["project_id", "scenario"]
-    )
+    lines = costed.select("project_id", "item_id", "scenario", "is_labour", "base_estimate", "line_cost")
+    return join_spread(lines, totals, ["project_id", "scenario"], by="item_id", copies=1024)
 
 
 def cumulative_cashflow(flows: DataFrame) -> DataFrame:

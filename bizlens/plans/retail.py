@@ -119,20 +119,26 @@ def gross_margin_pct() -> F.Column:
     return F.when(sell == 0, zero_price).otherwise(round_half_even(clip((sell - cost) / sell, 0.0, 1.0), 4))
 
 
-def retail_features(clean: DataFrame, a: float = ABC_A, b: float = ABC_B) -> DataFrame:
-    """Cleaned rows with margin, revenue, discount band and the product's ABC tier."""
-    feats = clean.select(
+def retail_measures(clean: DataFrame) -> DataFrame:
+    """Cleaned rows with margin, revenue and discount band, worked out within the row."""
+    return clean.select(
         *COLUMNS,
         round_half_even((F.col("sell_price") - F.col("cost_price")) * F.col("units_sold"), 2).alias("gross_margin_eur"),
         gross_margin_pct().alias("gross_margin_pct"),
         round_half_even(F.col("sell_price") * F.col("units_sold"), 2).alias("revenue"),
         cut("discount_pct", DISCOUNT_EDGES, DISCOUNT_BANDS).alias("discount_band"),
     )
+
+
+def retail_features(clean: DataFrame, a: float = ABC_A, b: float = ABC_B) -> DataFrame:
+    """The measures of every cleaned row with its product's ABC tier (``C`` for rows without a product)."""
+    feats = retail_measures(clean)
     per_product = feats.groupBy("product_id").agg(F.sum(F.col("revenue").cast("decimal(24,2)")).alias("_rev"))
     tiers = cumulative_share(per_product, "product_id", "_rev").select(
         "product_id", abc_tier_expr("cum_value", "total_value", a, b).alias("abc_tier")
     )
-    return feats.join(tiers, "product_id").select(*COLUMNS, "gross_margin_eur", "gross_margin_pct", "revenue", "discount_band", "abc_tier")
+    tier = F.coalesce("abc_tier", F.lit("C")).alias("abc_tier")
+    return feats.join(tiers, "product_id", "left").select(*feats.columns, tier)
 
 
 # ---------------------------------------------------------------- summaries

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import month_key, normalized_status, pct_half_up, ratio_half_up
+from bizlens.operators.joins import join_spread
 from bizlens.operators.windows import cumulative_share
 from bizlens.plans.sqlfrag import CURRENT_ORDERS_CTE, pct_half_up_sql, ratio_half_up_sql
 from bizlens.sources.tables import SALES_TABLES, read_tables
@@ -150,7 +151,7 @@ FROM po GROUP BY month ORDER BY month
 
 def _category_sales(s: SalesTables) -> DataFrame:
     products = s.products.select("product_id", "category_id", "cost_price")
-    return completed_lines(s).join(products, "product_id").join(_categories(s), "category_id")
+    return join_spread(completed_lines(s), products, "product_id", by="order_id").join(_categories(s), "category_id")
 
 
 def category_revenue(s: SalesTables) -> DataFrame:
@@ -507,7 +508,7 @@ def category_refund_rate(s: SalesTables, distinct_orders: bool = False) -> DataF
     """
     orders = s.current_orders().select("order_id", "status")
     products = s.products.select("product_id", "category_id")
-    lines = s.lines().join(orders, "order_id").join(products, "product_id").join(_categories(s), "category_id")
+    lines = join_spread(s.lines().join(orders, "order_id"), products, "product_id", by="order_id").join(_categories(s), "category_id")
     refunded = F.col("status") == "refunded"
     refunded_count = (
         F.count_distinct(F.when(refunded, F.col("order_id"))) if distinct_orders else F.count_if(refunded)
