@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizlens.plans import audits, baskets, dashboard, ingest, month_close, refresh, retail, sales, support, workforce
+from bizlens.plans import audits, baskets, dashboard, forecast, ingest, month_close, refresh, retail, sales, support, workforce
 from bizlens.session import work_dir
 from bizlens.sources.tables import table_path
 from bizlens.streaming import common as stream_common
@@ -109,6 +109,11 @@ def _hr(spark: SparkSession, base_dir: str) -> workforce.WorkforceTables:
     return workforce.WorkforceTables.read(spark, base_dir)
 
 
+def category_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units per category forecast for the second half of 2024, beside what was sold."""
+    return forecast.category_demand_forecast(_sales(spark, base_dir))
+
+
 def voluntary_exit_survival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of employees per grade who have not left voluntarily after each month of tenure."""
     return workforce.voluntary_exit_survival(_hr(spark, base_dir))

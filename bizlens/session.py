@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -39,7 +40,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     )
     if not conf_dir:
         master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not re.match(r"local(\[|$)", master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         conf_dir = tempfile.mkdtemp(prefix="bizlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", conf_dir)

@@ -6,9 +6,11 @@ import hashlib
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from bizlens.operators.cleaning import coerce_number
 
 
 def load_rows(spark: SparkSession, rows, schema: StructType, defaults: dict | None = None) -> DataFrame:
@@ -26,20 +28,28 @@ def load_rows(spark: SparkSession, rows, schema: StructType, defaults: dict | No
     return df.select([present[f.name].alias(f.name) for f in schema.fields])
 
 
-def read_raw_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV export with a header as text, then cast each column to ``schema``.
+def read_raw_export(spark: SparkSession, path: str, schema: StructType, null_text: str = "") -> DataFrame:
+    """Read CSV exports with a header as text, then bring each column to its type in ``schema``.
 
-    Every column is read as a string first so a malformed value never aborts
-    the scan; numbers that do not parse become NULL via ``try_cast``.
+    Texts stay as they are. Numbers that do not parse become NULL; a date or
+    time that does not parse ends the job, as nothing can be reported without
+    it. ``null_text`` is how the export writes NULL. Quotes inside a value are
+    doubled, and values hold no line breaks, so large files are read in parts.
     """
-    text_schema = StructType.fromDDL(", ".join(f"`{f.name}` string" for f in schema.fields))
-    raw = spark.read.schema(text_schema).option("header", True).csv(path)
-    return raw.select(
-        [
-            (F.col(f.name) if f.dataType.simpleString() == "string" else F.expr(f"try_cast(trim(`{f.name}`) as {f.dataType.simpleString()})")).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    text_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    raw = spark.read.schema(text_schema).csv(path, header=True, nullValue=null_text, escape='"')
+
+    def typed(name: str, kind: str) -> Column:
+        text = F.col(f"`{name}`")
+        if kind == "string":
+            return text
+        if not kind.startswith(("date", "timestamp")):
+            return coerce_number(text, kind)
+        value = F.trim(text).try_cast(kind)
+        wrong = F.concat(F.lit(f"{name} holds no {kind}: "), text)
+        return F.when(text.isNotNull() & value.isNull(), F.raise_error(wrong)).otherwise(value)
+
+    return raw.select([typed(f.name, f.dataType.simpleString()).alias(f.name) for f in schema.fields])
 
 
 def input_version(*tables: DataFrame) -> str:

@@ -7,7 +7,9 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from bizlens.functions import case_when, clip, cut, flag, round_half_even, title_case, whole_months
 from bizlens.functions.rounding import ratio_half_up
@@ -128,6 +130,9 @@ def test_sources_round_trip(spark):
         f.write("id,stock,reorder_point\n1, 7 ,3\n2,n/a,4\n")
     raw = read_raw_export(spark, path, _schema(spark))
     assert [tuple(r) for r in raw.orderBy("id").collect()] == [(1, 7, 3), (2, None, 4)]
+    dated = StructType([StructField("id", LongType()), StructField("stock", DateType()), StructField("reorder_point", StringType())])
+    with pytest.raises(Exception, match="stock holds no date"):
+        read_raw_export(spark, path, dated).collect()
     target = os.path.join(folder, "report")
     first = write_report(raw, target)
     second = write_report(raw, target)
