@@ -56,18 +56,30 @@ def _pieces(rows: list[tuple]) -> pa.RecordBatch:
 # --- the linear program, over at most ``capacity`` distinct lengths
 
 
-def best_pattern(lengths: np.ndarray, values: np.ndarray, capacity: int) -> Pattern:
-    """The most valuable set of pieces that fits a sequence: knapsack by dynamic programming."""
-    best, taken = np.zeros(capacity + 1), np.zeros((len(lengths), capacity + 1), bool)
-    for k, (length, value) in enumerate(zip(lengths.tolist(), values.tolist())):
-        with_it = best[: capacity + 1 - length] + value
-        taken[k, length:] = with_it > best[length:]
-        np.maximum(best[length:], with_it, out=best[length:])
+def best_pattern(lengths: np.ndarray, values: np.ndarray, most: np.ndarray, capacity: int) -> Pattern:
+    """The most valuable set of pieces that fits a sequence, with up to ``most`` pieces of a length.
+
+    Knapsack by dynamic programming. A length is offered in bundles of 1, 2, 4
+    and so on pieces and a remainder, which make up every number up to ``most``.
+    """
+    bundles = []
+    for length, value, left in zip(lengths.tolist(), values.tolist(), np.minimum(most, capacity // lengths).tolist()):
+        size = 1
+        while left:
+            size = min(size, left)
+            bundles.append((length, value, size))
+            left, size = left - size, 2 * size
+    best, taken = np.zeros(capacity + 1), np.zeros((len(bundles), capacity + 1), bool)
+    for k, (length, value, size) in enumerate(bundles):
+        with_it, without = best[: capacity + 1 - size * length] + size * value, best[size * length :]
+        np.greater(with_it, without, out=taken[k, size * length :])
+        np.maximum(without, with_it, out=without)
     pattern, room = {}, capacity
-    for k in reversed(range(len(lengths))):
+    for k in reversed(range(len(bundles))):
         if taken[k, room]:
-            pattern[int(lengths[k])] = 1
-            room -= int(lengths[k])
+            length, _, size = bundles[k]
+            pattern[length] = pattern.get(length, 0) + size
+            room -= size * length
     return pattern
 
 
@@ -85,10 +97,11 @@ def solve(counts: Pattern, capacity: int, rate: float = 1.0, rounds: int = 400)
         left = np.flatnonzero(covered < 1)
         if not len(left):
             break
-        pattern = best_pattern(lengths[left], lengths[left] * np.exp(-rate * covered[left]), capacity)
-        at = [place[n] for n in pattern]
-        repeats = float(min(demand[at] * (1 - covered[at])))
-        covered[at] += repeats / demand[at]
+        most = np.maximum(demand[left] * (1 - covered[left]) + 1e-6, 1).astype(int)
+        pattern = best_pattern(lengths[left], lengths[left] * np.exp(-rate * covered[left]), most, capacity)
+        at, pieces = [place[n] for n in pattern], np.array(list(pattern.values()))
+        repeats = float(min(demand[at] * (1 - covered[at]) / pieces))
+        covered[at] += repeats * pieces / demand[at]
         covered[at] = np.where(covered[at] > 1 - 1e-9, 1, covered[at])
         found.append((pattern, repeats))
     return found
@@ -111,7 +124,11 @@ def best_fit(counts: Pattern, capacity: int) -> list[tuple[Pattern, int]]:
 
 
 def plan(counts: Pattern, capacity: int) -> list[tuple[Pattern, int]]:
-    """Patterns with whole repeats that hold exactly ``counts``: the linear program's solution rounded down, then best fit."""
+    """Patterns with whole repeats that hold exactly ``counts``.
+
+    The linear program's solution is rounded down and best fit packs the rest.
+    Where best fit alone needs fewer sequences, its patterns are taken.
+    """
     left, found = dict(counts), []
     for pattern, repeats in solve(counts, capacity):
         whole = min(int(repeats + 1e-6), *(left[n] // k for n, k in pattern.items()))
@@ -119,7 +136,7 @@ def plan(counts: Pattern, capacity: int) -> list[tuple[Pattern, int]]:
             found.append((pattern, whole))
             for n, k in pattern.items():
                 left[n] -= k * whole
-    return found + best_fit(left, capacity)
+    return min(found + best_fit(left, capacity), best_fit(counts, capacity), key=lambda p: sum(repeats for _, repeats in p))
 
 
 # --- the job

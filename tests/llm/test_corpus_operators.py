@@ -127,6 +127,17 @@ def test_token_files_and_packing(spark, docs):
     assert len(filled) <= -(-sum(whole.values()) // 256) + 1
 
 
+@pytest.mark.parametrize("counts", [{100: 1000}, {100: 1003, 700: 400, 1300: 400}, {1500: 1000} | {n: 10 for n in range(100, 400)}])
+def test_sequences_are_full(counts):
+    found, packed = packing.plan(counts, 2000), dict.fromkeys(counts, 0)
+    for pattern, repeats in found:
+        assert sum(n * k for n, k in pattern.items()) <= 2000
+        for n, k in pattern.items():
+            packed[n] += k * repeats
+    least = -(-sum(n * k for n, k in counts.items()) // 2000)
+    assert packed == counts and sum(repeats for _, repeats in found) <= least * 1.01
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], [0, 1, 900, 10**9], list(range(0, 90000, 7))])
 def test_elias_fano(values):
     coded = token_files.EliasFano.of(np.array(values, np.int64))
