@@ -215,6 +215,24 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(0, 1, "MIT"), (1, 0, "CC-BY-NC-4.0")}
 
 
+def test_wrapped_licence_notices(spark):
+    mit = """w1 w2
+# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal"""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    bsd = """// Redistribution and use in source and binary forms, with or without
+// modification, are permitted provided that the following conditions
+// are met:"""
+    texts = [mit, gpl, bsd, f"{bsd}\n\n{mit}", "w3 w4 " * 40 + "Released under the MIT License. " + "w5 w6 " * 40]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(i, t) for i, t in corpus() if i > 20]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in licences.find_notices(docs, licences.fit(spark, docs)).collect())
+    assert found == [(0, 1, "MIT"), (1, 0, "GPL-3.0"), (2, 0, "BSD-3-Clause"), (3, 0, "BSD-3-Clause"), (3, 5, "MIT"), (4, 0, "MIT")]
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
