@@ -233,6 +233,25 @@ def test_wrapped_licence_notices(spark):
     assert found == [(0, 1, "MIT"), (1, 0, "GPL-3.0"), (2, 0, "BSD-3-Clause"), (3, 0, "BSD-3-Clause"), (3, 5, "MIT"), (4, 0, "MIT")]
 
 
+def test_related_licences(spark):
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    published = header + " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    want = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        published.format("", 2): "GPL-2.0",
+        published.format("Lesser ", "2.1"): "LGPL-2.1",
+        published.format("Affero ", 3): "AGPL-3.0",
+        header.format("") + ".": "GPL",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": None,
+    }
+    rows = [(i, t) for i, t in enumerate(want)] + [(i, t) for i, t in corpus() if i > 20]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.family) for r in licences.find_notices(docs, licences.fit(spark, docs)).collect())
+    assert found == [(i, f) for i, f in enumerate(want.values()) if f]
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
