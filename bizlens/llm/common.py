@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.session import work_dir
@@ -48,3 +48,36 @@ def matching(df: DataFrame, ids: DataFrame, how: str, most: int = 1 << 20) -> Da
     """Semi or anti join of ``df`` with the stored ``ids(doc_id)``; only a short list of ids is sent to all tasks."""
     short = ids.limit(most + 1).count() <= most
     return df.join(F.broadcast(ids) if short else ids, "doc_id", how)
+
+
+def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order``, without sending them through one task.
+
+    Rows are dealt out and stored by ranges of ``order``, numbered within each
+    range, and shifted by the number of rows in the ranges before it.
+    """
+    spark = df.sparkSession
+    dealt = df.repartitionByRange(partitions(spark), *order).withColumn("_range", F.spark_partition_id())
+    dealt = stored(dealt, "ranges")
+    before, shifts = 0, [(-1, 0)]
+    for k, rows in sorted(dealt.groupBy("_range").count().collect()):
+        shifts.append((k, before))
+        before += rows
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    shift = F.broadcast(spark.createDataFrame(shifts, "_range int, _before long"))
+    found = dealt.withColumn("_place", place).join(shift, "_range")
+    return found.select(*df.columns, (F.col("_before") + F.col("_place")).alias(name))
+
+
+def finite(vector: str, size: int | None = None) -> Column:
+    """Whether an array column holds numbers only: not NULL or empty, no NULL, NaN or infinite entry."""
+    entry = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    sized = F.size(vector) == size if size is not None else F.size(vector) > 0
+    return F.coalesce(F.col(vector).isNotNull() & sized & F.forall(vector, lambda x: F.coalesce(entry(x), F.lit(False))), F.lit(False))
+
+
+def usual_size(df: DataFrame, vector: str) -> int:
+    """The most frequent length of the finite vectors, the greater one of equally frequent lengths; 0 without any."""
+    sizes = df.where(finite(vector)).groupBy(F.size(vector).alias("n")).count()
+    top = sizes.orderBy(F.desc("count"), F.desc("n")).first()
+    return top["n"] if top else 0
