@@ -25,7 +25,7 @@ def coerce_number(c: str | Column, to: str = "double") -> Column:
     Type suffixes and hexadecimal forms, which a plain cast accepts, are not numbers here.
     """
     col = F.col(c) if isinstance(c, str) else c
-    text = F.regexp_replace(col.cast("string"), r"^\s+|\s+$", "")
+    text = F.btrim(col.cast("string"), F.lit(" \t\n\x0b\f\r"))
     casted = F.when(text.rlike(PLAIN_NUMBER), text).try_cast(to)
     if to in ("double", "float"):
         return F.when(F.isnan(casted), F.lit(None).cast(to)).otherwise(casted)
@@ -33,8 +33,17 @@ def coerce_number(c: str | Column, to: str = "double") -> Column:
 
 
 def coerce_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast the named columns; numbers that do not parse become NULL, NaN becomes NULL."""
-    return df.withColumns({c: coerce_number(c, t) for c, t in types.items()})
+    """Cast the named columns; numbers that do not parse become NULL, NaN becomes NULL.
+
+    Only text is parsed: a column that has its type already just loses its NaNs.
+    """
+
+    def typed(name: str, kind: str) -> Column:
+        if df.schema[name].dataType.simpleString() != kind:
+            return coerce_number(name, kind)
+        return F.when(~F.isnan(name), F.col(name)) if kind in ("double", "float") else F.col(name)
+
+    return df.withColumns({c: typed(c, t) for c, t in types.items()})
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import hashlib
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +30,73 @@ def load_rows(spark: SparkSession, rows, schema: StructType, defaults: dict | No
     return df.select([present[f.name].alias(f.name) for f in schema.fields])
 
 
-def read_raw_export(spark: SparkSession, path: str, schema: StructType, null_text: str = "") -> DataFrame:
-    """Read CSV exports with a header as text, then bring each column to its type in ``schema``.
+DAMAGED = "damaged_record"
+PROBLEM = "problem"
+SOURCE = "source_file"
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """CSV files under ``path`` by the column names in their first lines; only those lines are read."""
+    jvm, found = spark._jvm, {}
+    for name in spark.read.text(path).inputFiles():
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        stream.close()
+        if line:
+            header = tuple(n.strip() for n in next(csv.reader([line.lstrip("\ufeff")])))
+            found.setdefault(header, []).append(file.toString())
+    return found
+
+
+def count_fields(record: Column) -> Column:
+    """Fields of a CSV record: separators outside quotes, and one."""
+    bare = F.regexp_replace(record, '"(?:[^"]|"")*+"', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","))) + 1
+
+
+def read_by_header(spark: SparkSession, path: str, schema: StructType, null_text: str = "") -> DataFrame:
+    """Read CSV exports whose files may order their columns differently, by the names in their headers.
+
+    Returns the columns of ``schema`` and ``source_file``. Columns that a file
+    lacks are NULL; others that it has are ignored. A record with too few or
+    too many fields, or with a value that is not of its type, keeps its
+    original text in ``damaged_record``, and ``problem`` is ``too short``,
+    ``too long`` or ``unreadable``; both are NULL for good records.
+    ``null_text`` is how the exports write NULL; by default, empty texts are
+    NULL. Quotes inside a value are doubled, and values hold no line breaks, so
+    large files are read in parts. An empty file, or one with a header alone, has no rows.
+    """
+    kinds = {f.name: f.dataType for f in schema.fields}
+    tables = []
+    for header, files in sorted(files_by_header(spark, path).items()):
+        if twice := {n for n in header if n in kinds and header.count(n) > 1}:
+            raise ValueError(f"{files[0]} has several columns named {', '.join(sorted(twice))}")
+        fields = [StructField(n, kinds[n]) if n in kinds else StructField(f"_unused_{k}", StringType()) for k, n in enumerate(header)]
+        layout = StructType([*fields, StructField(DAMAGED, StringType())])
+        reader = spark.read.schema(layout).option("columnPruning", False)  # fields are only counted where all are read
+        rows = reader.csv(files, header=True, nullValue=null_text, escape='"', columnNameOfCorruptRecord=DAMAGED)
+        given = count_fields(F.col(DAMAGED))
+        problem = F.when(given < len(header), "too short").when(given > len(header), "too long").otherwise("unreadable")
+        columns = [(F.col(f"`{n}`") if n in header else F.lit(None).cast(kind)).alias(n) for n, kind in kinds.items()]
+        source = F.col("_metadata.file_path").alias(SOURCE)
+        tables.append(rows.select(*columns, source, DAMAGED, F.when(F.col(DAMAGED).isNotNull(), problem).alias(PROBLEM)))
+    if not tables:
+        return spark.createDataFrame([], StructType([*schema.fields, *[StructField(n, StringType()) for n in (SOURCE, DAMAGED, PROBLEM)]]))
+    return reduce(DataFrame.unionByName, tables)
+
+
+def read_raw_export(spark: SparkSession, path: str, schema: StructType, null_text: str = "", keep_damaged: bool = False) -> DataFrame:
+    """Read CSV exports as text by their headers, then bring each column to its type in ``schema``.
 
     Texts stay as they are. Numbers that do not parse become NULL; a date or
     time that does not parse ends the job, as nothing can be reported without
-    it. ``null_text`` is how the export writes NULL. Quotes inside a value are
-    doubled, and values hold no line breaks, so large files are read in parts.
+    it. So does a record with too few or too many fields, unless
+    ``keep_damaged`` is set: then its text is in ``damaged_record``, and what
+    could be read of it in the other columns. See :func:`read_by_header` for
+    how files are read.
     """
-    text_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    raw = spark.read.schema(text_schema).csv(path, header=True, nullValue=null_text, escape='"')
+    raw = read_by_header(spark, path, StructType([StructField(f.name, StringType()) for f in schema.fields]), null_text)
 
     def typed(name: str, kind: str) -> Column:
         text = F.col(f"`{name}`")
@@ -47,9 +106,13 @@ def read_raw_export(spark: SparkSession, path: str, schema: StructType, null_tex
             return coerce_number(text, kind)
         value = F.trim(text).try_cast(kind)
         wrong = F.concat(F.lit(f"{name} holds no {kind}: "), text)
-        return F.when(text.isNotNull() & value.isNull(), F.raise_error(wrong)).otherwise(value)
+        return F.when(text.isNotNull() & value.isNull() & F.col(DAMAGED).isNull(), F.raise_error(wrong)).otherwise(value)
 
-    return raw.select([typed(f.name, f.dataType.simpleString()).alias(f.name) for f in schema.fields])
+    columns = [typed(f.name, f.dataType.simpleString()).alias(f.name) for f in schema.fields]
+    if keep_damaged:
+        return raw.select(*columns, DAMAGED)
+    wrong = F.raise_error(F.concat(F.lit("record "), PROBLEM, F.lit(": "), DAMAGED)).cast("boolean")
+    return raw.where(F.when(F.col(DAMAGED).isNotNull(), wrong).otherwise(True)).select(columns)
 
 
 def input_version(*tables: DataFrame) -> str:
@@ -61,7 +124,7 @@ def input_version(*tables: DataFrame) -> str:
     for df in tables:
         spark, files = df.sparkSession, df.inputFiles()
         for name in files:
-            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name))
             status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
             found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
         if not files:
