@@ -9,7 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizlens.plans import audits, baskets, dashboard, forecast, ingest, month_close, refresh, retail, sales, support, workforce
+from bizlens.plans import (
+    audits,
+    baskets,
+    buyers,
+    dashboard,
+    demand,
+    forecast,
+    ingest,
+    month_close,
+    order_values,
+    refresh,
+    retail,
+    sales,
+    support,
+    workforce,
+)
 from bizlens.session import work_dir
 from bizlens.sources.tables import table_path
 from bizlens.streaming import common as stream_common
@@ -395,6 +410,26 @@ def sales_revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFram
     return dashboard.sales_revenue_reconciliation(_sales(spark, base_dir))
 
 
+def category_buyers_by_period(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exact distinct buyers and orders per category for every span of months, from stored monthly summaries."""
+    return buyers.category_buyers_by_period(spark, _sales(spark, base_dir), out_dir or work_dir(spark, "category_buyers"))
+
+
+def approx_returning_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated share of a month's buyers who bought again in each later month, per region."""
+    return buyers.approx_returning_buyers(_sales(spark, base_dir))
+
+
+def order_value_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact percentiles of order value per region and year."""
+    return order_values.order_value_percentiles(_sales(spark, base_dir))
+
+
+def demand_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """90-day moving average of demand for every product and day."""
+    return demand.demand_moving_average(_sales(spark, base_dir))
+
+
 # Audits ---------------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.operators.aggregates import attach_by_group
@@ -72,6 +72,47 @@ def exact_quantiles_distributed(
     return g.select(*out)
 
 
+def exact_quantiles_bracketed(
+    df: DataFrame, col: str, qs: Mapping[str, float], keys: Sequence[str] = (), k: int = 1024, margin: float = 0.02
+) -> DataFrame:
+    """Exact quantiles like :func:`exact_quantiles` in two scans of ``df``, without sorting all of it.
+
+    The first scan builds a KLL sketch per group, which brackets each quantile
+    by the values at ``margin`` below and above it. The second counts what
+    lies below each bracket and every distinct value inside; only these few
+    are put in order. With ``k`` = 1024, a sketch errs by about 0.2% of the
+    ranks, so the default margin holds; should it ever not, the job ends with
+    an error instead of a wrong quantile.
+    """
+    keys, value = list(keys), F.col(col).cast("double")
+    rows = df.where(F.col(col).isNotNull()).select(*keys, value.alias("_v"))
+    sketched = rows.groupBy(*keys).agg(F.kll_sketch_agg_double("_v", F.lit(k)).alias("_s"), F.count(F.lit(1)).alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+
+    def edge(name: str, q: float) -> Column:
+        place = F.lit(float(q)) * (F.col("n") - 1)
+        few = F.col("n") < 8 / margin  # one rank more or less matters here; all values are counted
+        at = lambda share: F.kll_sketch_get_quantile_double("_s", F.lit(share))
+        low = F.col("_min") if q <= margin else F.when(few, F.col("_min")).otherwise(at(q - margin))
+        high = F.col("_max") if q >= 1 - margin else F.when(few, F.col("_max")).otherwise(at(q + margin))
+        return F.struct(F.lit(name).alias("name"), low.alias("low"), high.alias("high"), place.alias("place"))
+
+    edges = [edge(name, q) for name, q in qs.items()]
+    brackets = sketched.select(*keys, "n", F.array(*edges).alias("_edges"))
+    joined = rows.join(brackets, keys) if keys else rows.crossJoin(F.broadcast(brackets))
+    # A value below its bracket counts as NULL, which sorts first; values above are not needed.
+    seen = joined.select(*keys, "n", "_v", F.inline("_edges")).where(F.col("_v") <= F.col("high"))
+    counts = seen.groupBy(*keys, "n", "name", "place", F.when(F.col("_v") >= F.col("low"), F.col("_v")).alias("value")).count()
+    upto = F.sum("count").over(Window.partitionBy(*keys, "name").orderBy(F.asc_nulls_first("value")))
+    counts = counts.withColumn("upto", upto)
+    lo, hi, first = F.floor("place"), F.ceil("place"), F.col("upto") - F.col("count")
+    pick = lambda i: F.min(F.when((first <= i) & (i < F.col("upto")), F.col("value")))
+    found = counts.groupBy(*keys, "n", "name").agg(pick(lo).alias("lo"), pick(hi).alias("hi"), F.max(F.col("place") - lo).alias("t"))
+    missed = F.raise_error(F.lit("a sketch did not bracket its quantile: give a greater margin")).cast("double")
+    quantile = F.when(F.col("lo").isNull() | F.col("hi").isNull(), missed).otherwise(_lerp(F.col("lo"), F.col("hi"), F.col("t")))
+    named = [F.max(F.when(F.col("name") == name, quantile)).alias(name) for name in qs]
+    return found.groupBy(*keys, "n").agg(*named).select(*keys, F.col("n").cast("bigint").alias("n"), *qs)
+
+
 def quantile(df: DataFrame, col: str, q: float, keys: Sequence[str] = (), name: str = "value") -> DataFrame:
     """One exact quantile (see :func:`exact_quantiles`)."""
     return exact_quantiles(df, col, {name: q}, keys)
