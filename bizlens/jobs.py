@@ -15,10 +15,12 @@ from bizlens.plans import (
     buyers,
     dashboard,
     demand,
+    elasticity,
     forecast,
     ingest,
     month_close,
     order_values,
+    purchases,
     refresh,
     retail,
     sales,
@@ -352,6 +354,11 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return retail.approx_price_quantiles(retail.read_retail(spark, base_dir))
 
 
+def elasticity_within_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price elasticity per category from price changes of the same product."""
+    return elasticity.elasticity_within_products(retail.read_retail(spark, base_dir))
+
+
 # Dashboard datasets and further sales views -------------------------------
 
 
@@ -420,6 +427,11 @@ def approx_returning_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     return buyers.approx_returning_buyers(_sales(spark, base_dir))
 
 
+def customer_purchase_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected orders of every customer in the second half of 2024."""
+    return purchases.customer_purchase_forecast(_sales(spark, base_dir))
+
+
 def order_value_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact percentiles of order value per region and year."""
     return order_values.order_value_percentiles(_sales(spark, base_dir))

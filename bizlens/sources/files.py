@@ -6,6 +6,7 @@ import csv
 import hashlib
 import os
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -146,7 +147,7 @@ def committed_path(spark: SparkSession, target: str) -> str | None:
     return None
 
 
-def write_report(df: DataFrame, target: str, fmt: str = "parquet") -> str:
+def write_report(df: DataFrame, target: str, fmt: str = "parquet", folders_by: Sequence[str] = ()) -> str:
     """Write a report once and return the folder holding its committed files.
 
     Each attempt writes into its own sub-folder of ``target``; Spark's commit
@@ -154,12 +155,13 @@ def write_report(df: DataFrame, target: str, fmt: str = "parquet") -> str:
     finds the committed attempt and reuses it instead of writing again, so
     nothing already written is ever deleted or duplicated. Give each state of
     the input a ``target`` of its own, named by :func:`input_version`.
+    ``folders_by`` names columns whose values get a sub-folder each.
     """
     done = committed_path(df.sparkSession, target)
     if done is not None:
         return done
     attempt = os.path.join(target, f"attempt-{uuid.uuid4().hex[:12]}")
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").partitionBy(*folders_by)
     if fmt == "csv":
         writer.option("header", True).csv(attempt)
     else:

@@ -1,9 +1,11 @@
 """Audits, ingest, upsert and whole-run jobs: counts against DuckDB and the single reports, reruns and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from bizlens import jobs
 from bizlens.operators.cleaning import coerce_number
@@ -156,3 +158,20 @@ def test_numbers_are_read_strictly(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r[0] for r in df.orderBy("i").select(coerce_number("t")).collect()]
     assert got == [None, None, None, 12.0, 7.0, 12.0, None, None, None]
+
+
+def test_order_batch_rewrites_only_its_buckets(spark):
+    """A hundredth of the orders, neighbours by id, arrives with newer versions."""
+    orders = spark.read.parquet(os.path.join(data_dir("sf0.1"), "shop_orders.parquet"))
+    out = _fresh("merge-buckets")
+    first = ingest.order_status_merge(spark, orders, out, batches=1)
+    before = {f: os.path.getmtime(f.removeprefix("file://")) for f in first.inputFiles()}
+    late = orders.where("order_id between 50000 and 51000").withColumn("status", F.lit("refunded"))
+    late = late.withColumn("updated_at", F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz"))
+    held = {int(f.split("bucket=")[1].split("/")[0]): os.path.dirname(f) for f in before}
+    after = ingest.merge_batch(spark, late, held, os.path.join(out, "orders", "late"), ingest.BUCKETS)
+    assert 0 < sum(after[b] != held[b] for b in held) <= 2 < len(held) == len(after)
+    got = ingest.read_buckets(spark, after.values())
+    assert got.where("status = 'refunded' and order_id between 50000 and 51000").count() == late.select("order_id").distinct().count()
+    assert got.count() == first.count()
+    assert all(os.path.getmtime(f.removeprefix("file://")) == t for f, t in before.items())
