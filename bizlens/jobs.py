@@ -13,10 +13,12 @@ from bizlens.plans import (
     audits,
     baskets,
     buyers,
+    clearance,
     dashboard,
     demand,
     elasticity,
     forecast,
+    headcount,
     ingest,
     month_close,
     order_values,
@@ -432,6 +434,21 @@ def customer_purchase_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return purchases.customer_purchase_forecast(_sales(spark, base_dir))
 
 
+def clearance_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Low-revenue products that hold stock, by the money tied up in them."""
+    return clearance.clearance_candidates(_sales(spark, base_dir))
+
+
+def headcount_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Opening headcount, hires, exits and closing headcount per department and month."""
+    return headcount.headcount_movement(_hr(spark, base_dir))
+
+
+def agent_sla_case_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each agent's SLA breaches against those expected from the mix of their tickets."""
+    return support.agent_sla_case_mix(support.clean_tickets(support.read_tickets(spark, base_dir)))
+
+
 def order_value_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact percentiles of order value per region and year."""
     return order_values.order_value_percentiles(_sales(spark, base_dir))

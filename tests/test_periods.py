@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bizlens import jobs
 from bizlens.operators.stats import exact_quantiles_bracketed
-from bizlens.plans import buyers, demand, order_values
+from bizlens.plans import buyers, clearance, demand, headcount, order_values, support
 from bizlens.plans.sales import SalesTables
 from tests.conftest import assert_same, data_dir, duck
 
@@ -16,6 +16,9 @@ CASES = [
     (jobs.demand_moving_average, demand.DEMAND_MOVING_AVERAGE_SQL),
     (jobs.category_buyers_by_period, buyers.CATEGORY_BUYERS_BY_PERIOD_SQL),
     (jobs.order_value_percentiles, order_values.ORDER_VALUE_PERCENTILES_SQL),
+    (jobs.clearance_candidates, clearance.CLEARANCE_CANDIDATES_SQL),
+    (jobs.headcount_movement, headcount.HEADCOUNT_MOVEMENT_SQL),
+    (jobs.agent_sla_case_mix, support.AGENT_SLA_CASE_MIX_SQL),
     (jobs.approx_returning_buyers, buyers.RETURNING_BUYERS_SQL),  # exact while buyers are fewer than a sketch holds
 ]
 
