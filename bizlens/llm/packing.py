@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm.common import read, stored
-from bizlens.llm.tokens import documents_ids, tokenizer_file
+from bizlens.llm.tokens import documents_ids, encoder, tokenizer_file
 from bizlens.operators.windows import ordered_position
 from bizlens.session import ship_package
 
@@ -41,6 +41,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                     yield _pieces(rows)
                     rows, size = [], 0
             yield _pieces(rows)
+        encoder(tokenizer).clear()  # the worker may go on to other work, which needs the memory
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(run, PIECES)

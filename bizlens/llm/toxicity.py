@@ -66,7 +66,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, epochs: int = 20, rate: floa
     bags = []
     for text in texts:
         own = [[place[w] for w in sorted(s) if w in place] for s in features(text)]
-        bags.append((np.array(list(chain.from_iterable(own)), np.int64), np.repeat(np.arange(len(own)), list(map(len, own))), len(own)))
+        bags.append((np.array(list(chain.from_iterable(own)), np.int32), np.repeat(np.arange(len(own), dtype=np.int32), list(map(len, own))), len(own)))
     size, rng, step = len(place), np.random.default_rng(7), 0
     weights, bias, first, second = np.zeros(size), -6.0, np.zeros(size + 1), np.zeros(size + 1)
     for _ in range(epochs):
