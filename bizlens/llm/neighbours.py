@@ -15,7 +15,7 @@ from bizlens.operators.joins import join_spread
 from bizlens.session import ship_package
 
 SAMPLE = 8192  # vectors that partitions are learned from, at most
-PARTITION = 2048  # vectors that a partition should hold
+PARTITION = 16384  # vectors that a partition should hold: enough work for a task
 LEAST_PARTS = 4
 LEAST_SAMPLE = 64  # sample vectors that a partition needs to be learned
 RECALL = 0.96  # share of true neighbours that routing must keep on sample vectors it was not fitted on
