@@ -22,12 +22,14 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return stored(every.join(terms, "word").select("term", "doc_id", "pos"), "postings")
 
 
-def phrase_seeds(places: DataFrame, postings: DataFrame, window: int) -> DataFrame:
+def phrase_seeds(places: DataFrame, postings: DataFrame, window: int, slop: int) -> DataFrame:
     """The two rarest terms of every window of every item, with their offsets.
 
     ``places`` has ``(item, offset, term, length)``. Neighbouring windows with
     the same two terms share a row; ``low`` and ``high`` are the offsets they
-    span. Windows with a term that no document has are left out.
+    span. A window with terms that no document has cannot occur ``whole``; it
+    takes its two terms from the others, and is left out if it lacks more than
+    ``slop``.
     """
     frequency = postings.groupBy("term").agg(F.count("*").alias("n"))
     last = F.greatest(F.col("length") - window, F.lit(0))
@@ -37,11 +39,13 @@ def phrase_seeds(places: DataFrame, postings: DataFrame, window: int) -> DataFra
         .withColumn("start", F.explode(starts))
         .groupBy("item", "length", "start")
         .agg(F.array_sort(F.collect_list(F.struct("n", "offset", "term"))).alias("terms"))
-        .where(F.size("terms") == F.least("length", F.lit(window)))
+        .withColumn("lacks", F.least("length", F.lit(window)) - F.size("terms"))
+        .where((F.col("lacks") == 0) | (F.col("lacks") <= slop) & (F.size("terms") > 1))
+        .withColumn("whole", F.col("lacks") == 0)
         .withColumn("a", F.col("terms")[0])
         .withColumn("b", F.coalesce(F.get("terms", F.lit(1)), "a"))
     )
-    return rarest.groupBy("item", "length", "a", "b").agg(
+    return rarest.groupBy("item", "length", "whole", "a", "b").agg(
         F.min("start").alias("low"), (F.max("start") + F.least("length", F.lit(window)) - 1).alias("high")
     )
 
@@ -51,9 +55,10 @@ def near_seeds(seeds: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
 
     A row says that both terms stand in a document, at most ``slop`` places
     from where the phrase has them; ``shift`` is the phrase's place by the
-    first term, and ``exact`` tells whether the second agrees.
+    first term, and ``exact`` tells whether the second agrees, in a window that
+    can occur whole.
     """
-    keys = ["item", "length", "low", "high"]
+    keys = ["item", "length", "whole", "low", "high"]
     step = slop + 1
     first, second = (
         seeds.select(*keys, F.col(f"{x}.term").alias("term"), F.col(f"{x}.offset").alias("offset"))
@@ -64,7 +69,7 @@ def near_seeds(seeds: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     cell = F.floor(F.col("other") / step)
     second = second.withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1) if slop else F.array(cell)))
     pairs = first.withColumn("cell", F.floor(F.col("shift") / step)).join(second, [*keys, "doc_id", "cell"])
-    return pairs.where(F.abs(F.col("shift") - F.col("other")) <= slop).withColumn("exact", F.col("shift") == F.col("other"))
+    return pairs.where(F.abs(F.col("shift") - F.col("other")) <= slop).withColumn("exact", F.col("whole") & (F.col("shift") == F.col("other")))
 
 
 def exact_runs(near: DataFrame, places: DataFrame, postings: DataFrame, window: int) -> DataFrame:
@@ -113,7 +118,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
     end = terms.where(F.col("word") == END).first()["term"]
     index = build_index(docs, terms)
     postings = index.where(F.col("term") != end)
-    near = stored(near_seeds(phrase_seeds(places, postings, window), postings, slop), "seeds")
+    near = stored(near_seeds(phrase_seeds(places, postings, window, slop), postings, slop), "seeds")
     runs = stored(exact_runs(near, places, postings, window), "passages")
     hit = runs.select("doc_id", F.explode(F.sequence("start", "end")).alias("pos")).distinct()
     hit = hit.groupBy("doc_id").agg(F.count("*").alias("n_hit"))
