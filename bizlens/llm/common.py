@@ -44,6 +44,22 @@ def let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def in_groups(items: Column) -> Column:
+    """An array cut into about as many groups as each has items, in order; one empty group if it is empty.
+
+    Spark copies the state of an aggregation over an array at every item. A
+    list that grows in it thus takes time with the square of its length, which
+    groups keep short.
+    """
+
+    def cut(own: Column) -> Column:
+        width = F.greatest(F.ceil(F.sqrt(F.size(own))), F.lit(1)).cast("int")
+        last = F.greatest(F.floor((F.size(own) - 1) / width), F.lit(0)).cast("int")
+        return let(width, lambda w: F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(own, k * w + 1, w)))
+
+    return let(items, cut)
+
+
 def matching(df: DataFrame, ids: DataFrame, how: str, most: int = 1 << 20) -> DataFrame:
     """Semi or anti join of ``df`` with the stored ``ids(doc_id)``; only a short list of ids is sent to all tasks."""
     short = ids.limit(most + 1).count() <= most

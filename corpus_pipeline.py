@@ -3,6 +3,9 @@
 Every stage reads what its predecessor kept and returns documents again; the
 last one returns where each piece of a document goes. ``run`` writes each
 stage's result as Parquet and hands the files to the next.
+
+The stages that filter decide by ``doc_id``: rows that share one are kept or
+dropped together, and rows without one always stay.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from bizlens.llm.common import matching, read, stored
 from bizlens.llm.decontamination import contamination, is_contaminated
 from bizlens.llm.packing import packed_documents
-from bizlens.llm.personal_data import find_spans, fit, redact
+from bizlens.llm.personal_data import fit, redacted
 from bizlens.llm.simhash import near_duplicates
 from bizlens.llm.tokens import tokenizer_file
 from bizlens.llm.toxicity import fit_on, score_documents
@@ -42,8 +45,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents with personal data and secrets replaced by their kind."""
-    found = find_spans(docs, fit(docs)).withColumn("text", redact(F.col("text"), F.col("spans")))
-    return found.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    clean = docs.withColumn("text", redacted(F.col("text"), fit(docs)))
+    return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
