@@ -47,20 +47,32 @@ def latest_totals(spark: SparkSession, root: str, before: int | None = None) ->
     return None
 
 
-def fold_into_totals(root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
+KEPT_EPOCHS = 20
+
+
+def fold_into_totals(root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], keep: int = KEPT_EPOCHS):
     """A ``foreachBatch`` function that folds each epoch's deltas into a versioned totals table.
 
     Epoch ``n`` is written to ``root/epoch-n`` from the latest committed
     epoch before it plus the batch. A replayed epoch finds its committed
-    output and writes nothing, so every delta is applied exactly once.
+    output and writes nothing, so every delta is applied exactly once. Each
+    epoch holds the whole table, so of those written in this run only the last
+    ``keep`` stay, for readers that still use them.
     """
+    written: list[str] = []
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        target = os.path.join(root, f"epoch-{epoch_id:012d}")
+        epoch = lambda n: os.path.join(root, f"epoch-{n:012d}")
+        target = epoch(epoch_id)
         if committed_path(spark, target) is not None:
             return
-        prev = latest_totals(spark, root, before=epoch_id)
+        last = committed_path(spark, epoch(epoch_id - 1))  # nearly always there: no need to list them all
+        prev = spark.read.parquet(last) if last else latest_totals(spark, root, before=epoch_id)
         write_report(merge(prev, batch), target)
+        written.append(target)
+        if len(written) > keep:
+            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
 
     return apply

@@ -8,6 +8,7 @@ import pytest
 
 from bizlens import jobs
 from bizlens.plans import sales, support
+from bizlens.streaming.common import fold_into_totals, latest_totals
 from tests.conftest import assert_same, data_dir
 
 
@@ -75,3 +76,13 @@ def test_stream_reads_a_single_table_file(spark):
     src = data_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="bizlens-stream-")
     assert_same(jobs.order_revenue_stream(spark, src, out), sales.MONTHLY_REVENUE_SQL, src, ordered=True)
+
+
+def test_old_epochs_of_a_run_go(spark, tmp_path):
+    """Each epoch holds all totals so far; a replayed one changes nothing."""
+    merge = lambda prev, batch: batch if prev is None else prev.unionByName(batch)
+    apply = fold_into_totals(str(tmp_path), merge, keep=2)
+    for epoch in (0, 1, 2, 3, 3):
+        apply(spark.createDataFrame([(epoch,)], "n long"), epoch)
+    assert sorted(p.name[-1] for p in tmp_path.iterdir()) == ["2", "3"]
+    assert sorted(r.n for r in latest_totals(spark, str(tmp_path)).collect()) == [0, 1, 2, 3]
