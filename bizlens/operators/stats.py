@@ -82,7 +82,8 @@ def exact_quantiles_bracketed(
     lies below each bracket and every distinct value inside; only these few
     are put in order. With ``k`` = 1024, a sketch errs by about 0.2% of the
     ranks, so the default margin holds; should it ever not, the job ends with
-    an error instead of a wrong quantile.
+    an error instead of a wrong quantile. There must be few groups, as their
+    brackets are sent to every task; the rows themselves are not shuffled.
     """
     keys, value = list(keys), F.col(col).cast("double")
     rows = df.where(F.col(col).isNotNull()).select(*keys, value.alias("_v"))
@@ -98,7 +99,7 @@ def exact_quantiles_bracketed(
 
     edges = [edge(name, q) for name, q in qs.items()]
     brackets = sketched.select(*keys, "n", F.array(*edges).alias("_edges"))
-    joined = rows.join(brackets, keys) if keys else rows.crossJoin(F.broadcast(brackets))
+    joined = rows.join(F.broadcast(brackets), keys) if keys else rows.crossJoin(F.broadcast(brackets))
     # A value below its bracket counts as NULL, which sorts first; values above are not needed.
     seen = joined.select(*keys, "n", "_v", F.inline("_edges")).where(F.col("_v") <= F.col("high"))
     counts = seen.groupBy(*keys, "n", "name", "place", F.when(F.col("_v") >= F.col("low"), F.col("_v")).alias("value")).count()
