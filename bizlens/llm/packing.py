@@ -19,11 +19,13 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 Pattern = dict[int, int]  # length -> how many pieces of it a sequence holds
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, forget: bool = False) -> DataFrame:
     """Token ids of ``docs(doc_id, text)``, each with ``end_id`` appended, as pieces of at most ``capacity``.
 
     Only longer documents are cut; their first piece takes the remainder.
-    NULL and empty texts are a piece with the end id alone.
+    NULL and empty texts are a piece with the end id alone. With ``forget``,
+    workers drop the words they remember after each task; that takes more time,
+    but leaves the memory to other work of the same session.
     """
     ship_package(docs.sparkSession)
 
@@ -41,7 +43,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                     yield _pieces(rows)
                     rows, size = [], 0
             yield _pieces(rows)
-        encoder(tokenizer).clear()  # the worker may go on to other work, which needs the memory
+        if forget:
+            encoder(tokenizer).clear()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(run, PIECES)
@@ -177,12 +180,13 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return placed.select(*pieces.columns, "place.*")
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, forget: bool = False) -> DataFrame:
     """Pack ``docs(doc_id, text)``: a row per piece with its place and the checksum of its ids.
 
-    Repeated rows are packed as often as they occur; an empty table gives no rows.
+    Repeated rows are packed as often as they occur; an empty table gives no
+    rows. For ``forget``, see :func:`cut_documents`.
     """
-    pieces = cut_documents(docs, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = cut_documents(docs, tokenizer, capacity, forget=forget).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(pieces, capacity)
 
 

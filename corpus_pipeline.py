@@ -51,7 +51,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
-    return packed_documents(docs, tokenizer_file())
+    return packed_documents(docs, tokenizer_file(), forget=True)
 
 
 STAGES = [
