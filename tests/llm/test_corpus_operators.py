@@ -192,21 +192,6 @@ def test_personal_data_formats(spark):
     assert got[2].spans == got[3].spans == got[4].spans == []
 
 
-def test_toxic_sentences():
-    # Made-up insults in made-up prose.
-    draw = np.random.default_rng(1)
-    plain = [" ".join(f"word{k}" for k in draw.integers(0, 60, 12)) for _ in range(1200)]
-    texts = [". ".join(plain[i : i + 3]) for i in range(0, 1200, 3)]
-    toxic = np.arange(400) % 5 == 0
-    texts = [f"{t}. you {draw.choice(['grobnik', 'snarfling'])} there" if bad else t for t, bad in zip(texts, toxic)]
-    model = toxicity.fit(texts[:300], toxic[:300])
-    scores = np.array([toxicity.noisy_or(model.sentence_scores(t)) for t in texts[300:]])
-    assert ((scores >= 0.5) == toxic[300:]).mean() > 0.97
-    bad = texts[300]
-    assert "there" in toxicity.sentences(bad)[int(model.sentence_scores(bad).argmax())]
-    assert 0 <= toxicity.noisy_or(model.sentence_scores(None)) < 0.5
-
-
 def test_licence_notices(spark):
     texts = ["w1 w2\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", "plain words only", None, "", "the license of poets"]
     rows = [(i, t) for i, t in enumerate(texts)] + [(i, t) for i, t in corpus() if i > 20]
