@@ -229,7 +229,8 @@ def test_related_licences(spark):
         published.format("Lesser ", "2.1"): "LGPL-2.1",
         published.format("Affero ", 3): "AGPL-3.0",
         header.format("") + ".": "GPL",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": None,
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": None,
     }
     rows = [(i, t) for i, t in enumerate(want)] + [(i, t) for i, t in corpus() if i > 20]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
