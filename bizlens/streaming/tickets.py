@@ -1,30 +1,25 @@
 """Monthly support KPIs kept current from a stream of ticket export rows.
 
-Rows are coerced and range-checked as they arrive. Per ticket id a stateful
-operator remembers the valid row with the smallest ``row_id`` seen so far;
-when an earlier row arrives late it retracts the old row's contribution to
-its month and adds the new one. The per-month sums are folded into a
-totals table once per epoch, so the final table equals the batch KPIs over
-the whole export and no late row is dropped.
+Rows are coerced and range-checked as they arrive. A streaming aggregation
+keeps, per ticket id, the valid row with the smallest ``row_id`` in the state
+store, so an earlier row that arrives late takes the place of a later one; no
+Python runs per ticket. Each micro-batch sums the tickets as they then stand
+into a per-month totals table, written once per epoch. So the final table
+equals the batch KPIs over the whole export and no late row is dropped.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from bizlens.functions import flag, month_key, round_half_even
 from bizlens.plans import support
-from bizlens.session import ship_package
 from bizlens.streaming.common import fold_into_totals, latest_totals
 
-DELTA_SCHEMA = "month string, d_n long, d_handle double, d_fcr long, d_sla long, d_csat double"
-STATE_SCHEMA = "row_id long, month string, handle double, fcr long, sla long, csat double"
+EXACT = "decimal(24,10)"
 
 
 def valid_ticket_rows(raw: DataFrame) -> DataFrame:
@@ -41,58 +36,29 @@ def valid_ticket_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def track_ticket(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the smallest valid row of one ticket id; yield the change in its monthly contribution."""
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        cand = pdf.loc[pdf["row_id"].idxmin()]
-        if best is None or int(cand["row_id"]) < best[0]:
-            best = (int(cand["row_id"]), cand["month"], float(cand["handle"]), int(cand["fcr"]), int(cand["sla"]), float(cand["csat"]))
-    rows = []
-    if best is not None and best != old:
-        state.update(best)
-        if old is not None:
-            rows.append((old[1], -1, -old[2], -old[3], -old[4], -old[5]))
-        rows.append((best[1], 1, best[2], best[3], best[4], best[5]))
-    if rows:
-        yield pd.DataFrame(rows, columns=["month", "d_n", "d_handle", "d_fcr", "d_sla", "d_csat"])
-
-
-def monthly_deltas(raw: DataFrame) -> DataFrame:
-    ship_package(raw.sparkSession)
-    return (
-        valid_ticket_rows(raw)
-        .groupBy("ticket_id")
-        .applyInPandasWithState(track_ticket, DELTA_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
-    )
+def first_rows(raw: DataFrame) -> DataFrame:
+    """Every ticket so far with its first valid row as ``first``."""
+    first = F.min(F.struct("row_id", "month", "handle", "fcr", "sla", "csat"))
+    return valid_ticket_rows(raw).groupBy("ticket_id").agg(first.alias("first"))
 
 
-EXACT = "decimal(24,10)"
-
-
-def _merge_totals(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    agg = batch.groupBy("month").agg(
-        F.sum("d_n").alias("n"),
-        F.sum(F.col("d_handle").cast(EXACT)).alias("handle"),
-        F.sum("d_fcr").alias("fcr"),
-        F.sum("d_sla").alias("sla"),
-        F.sum(F.col("d_csat").cast(EXACT)).alias("csat"),
-    )
-    both = agg if prev is None else prev.unionByName(agg)
-    return both.groupBy("month").agg(
-        *[F.sum(c).cast(EXACT if c in ("handle", "csat") else "long").alias(c) for c in ("n", "handle", "fcr", "sla", "csat")]
+def monthly_totals(tickets: DataFrame) -> DataFrame:
+    """Tickets per month and the sums behind their KPIs."""
+    return tickets.select("first.*").groupBy("month").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("handle").cast(EXACT)).cast(EXACT).alias("handle"),
+        F.sum("fcr").alias("fcr"),
+        F.sum("sla").alias("sla"),
+        F.sum(F.col("csat").cast(EXACT)).cast(EXACT).alias("csat"),
     )
 
 
 def start(raw: DataFrame, out_dir: str, trigger: dict | None = None):
     writer = (
-        monthly_deltas(raw)
-        .writeStream.foreachBatch(fold_into_totals(os.path.join(out_dir, "totals"), _merge_totals))
+        first_rows(raw)
+        .writeStream.foreachBatch(fold_into_totals(os.path.join(out_dir, "totals"), lambda _, tickets: monthly_totals(tickets)))
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-        .outputMode("append")
+        .outputMode("complete")
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 

@@ -1,5 +1,6 @@
 """Streaming jobs: arrival-ordered files, late rows, restart from the checkpoint, idle rerun."""
 
+import datetime
 import os
 import tempfile
 
@@ -8,7 +9,10 @@ import pytest
 
 from bizlens import jobs
 from bizlens.plans import sales, support
+from bizlens.streaming import orders as order_stream
+from bizlens.streaming import tickets as ticket_stream
 from bizlens.streaming.common import fold_into_totals, latest_totals
+from bizlens.sources.tables import SCHEMAS
 from tests.conftest import assert_same, data_dir
 
 
@@ -86,3 +90,14 @@ def test_old_epochs_of_a_run_go(spark, tmp_path):
         apply(spark.createDataFrame([(epoch,)], "n long"), epoch)
     assert sorted(p.name[-1] for p in tmp_path.iterdir()) == ["2", "3"]
     assert sorted(r.n for r in latest_totals(spark, str(tmp_path)).collect()) == [0, 1, 2, 3]
+
+
+def test_first_valid_ticket_row_counts_without_python_per_ticket(spark):
+    """Of a ticket's rows the valid one with the smallest ``row_id`` counts, whatever the order."""
+    day = datetime.date(2024, 3, 1)
+    row = lambda i, ticket, minutes: (i, ticket, day, "x", "mail", "a", minutes, 0, 4.0, 30, None)
+    raw = spark.createDataFrame([row(3, "t", "50"), row(1, "t", "500"), row(2, "t", "20"), row(4, "u", "40")], SCHEMAS["tickets"])
+    tickets = ticket_stream.first_rows(raw)
+    assert "Pandas" not in tickets._jdf.queryExecution().toString()
+    (month,) = ticket_stream.monthly_totals(tickets).collect()
+    assert (month["month"], month["n"], float(month["handle"]), month["sla"]) == ("2024-03", 2, 60.0, 1)
