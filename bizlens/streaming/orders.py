@@ -1,126 +1,64 @@
 """Monthly completed revenue kept current from streams of order versions and order lines.
 
-Lines are first de-duplicated by ``line_id`` with Spark's streaming
-de-duplication, whose state lives in the state store. Both streams then
-become one event stream keyed by ``order_id``. A stateful operator keeps,
-per order, its latest version and running line counts and revenue; whenever
-the order's contribution to a month
-changes (a later version changes its status or date, or a new line
-arrives) it emits a retraction of the old contribution and the new one.
-Each micro-batch of these deltas is folded into a per-month totals table,
-written once per epoch, so a late status change or a late line amends the
-month it belongs to and a restart neither loses nor double counts rows.
+Both streams become one stream of events. A streaming aggregation keeps, per
+order, its latest version and its distinct lines in the state store; no
+Python runs per order. Each micro-batch sums the orders as they then stand
+into a per-month totals table, written once per epoch. So a late status
+change or a late line amends the month it belongs to, and a restart neither
+loses nor double counts rows.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from bizlens.functions import month_key, normalized_status, ratio_half_up
-from bizlens.plans.ingest import wall_clock_micros
-from bizlens.session import ship_package
 from bizlens.streaming.common import fold_into_totals, latest_totals
 
-EVENT_COLUMNS = ["kind", "order_id", "upd", "month", "status", "line_id", "cents"]
-DELTA_SCHEMA = "month string, d_orders long, d_cents long, d_priced long"
-STATE_SCHEMA = "upd long, month string, status string, cents long, priced long, n_lines long"
+VERSION = "struct<updated_at:timestamp_ntz,customer_id:bigint,order_date:date,status:string>"
+LINE = "struct<line_id:bigint,cents:bigint>"
 
 
 def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Order versions and distinct lines as one stream of events keyed by ``order_id`` (revenue in cents)."""
-    o = orders.select(
-        F.lit("o").alias("kind"),
-        "order_id",
-        wall_clock_micros("updated_at").alias("upd"),
-        month_key("order_date").alias("month"),
-        normalized_status(F.col("status")).alias("status"),
-        F.lit(None).cast("long").alias("line_id"),
-        F.lit(None).cast("long").alias("cents"),
-    )
-    ln = lines.dropDuplicates(["line_id"]).select(
-        F.lit("l").alias("kind"),
-        "order_id",
-        F.lit(None).cast("long").alias("upd"),
-        F.lit(None).cast("string").alias("month"),
-        F.lit(None).cast("string").alias("status"),
-        "line_id",
-        (F.col("quantity") * F.col("unit_price") * 100).cast("long").alias("cents"),
-    )
-    return o.unionByName(ln)
-
-
-def _contribution(status, month, n_lines, cents, priced):
-    if status == "completed" and n_lines > 0 and month is not None:
-        return (month, cents, priced)
-    return None
-
-
-def track_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one order's new events to its state; yield the change in its monthly contribution.
-
-    Lines arrive already de-duplicated, so each line event counts once.
-    """
-    if state.exists:
-        upd, month, status, cents, priced, n_lines = state.get
-    else:
-        upd, month, status, cents, priced, n_lines = None, None, None, 0, 0, 0
-    old = _contribution(status, month, n_lines, cents, priced)
-    for pdf in batches:
-        versions = pdf[pdf["kind"] == "o"]
-        if len(versions):
-            best = versions.loc[versions["upd"].idxmax()]
-            if upd is None or int(best["upd"]) > upd:
-                upd, month, status = int(best["upd"]), best["month"], best["status"]
-        new_lines = pdf[pdf["kind"] == "l"]
-        n_lines += len(new_lines)
-        known = new_lines["cents"].dropna()
-        cents += int(known.sum())
-        priced += len(known)
-    state.update((upd, month, status, cents, priced, n_lines))
-    new = _contribution(status, month, n_lines, cents, priced)
-    rows = []
-    if old != new:
-        if old is not None:
-            rows.append((old[0], -1, -old[1], -old[2]))
-        if new is not None:
-            rows.append((new[0], 1, new[1], new[2]))
-    if rows:
-        yield pd.DataFrame(rows, columns=["month", "d_orders", "d_cents", "d_priced"])
-
-
-def monthly_deltas(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stream of per-month changes (orders, revenue cents, priced lines) from the two input streams."""
-    ship_package(orders.sparkSession)
-    return (
-        order_events(orders, lines)
-        .groupBy("order_id")
-        .applyInPandasWithState(track_order, DELTA_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
+    """Order versions and lines as one stream of ``(order_id, version, line)`` (revenue in cents)."""
+    version = F.struct("updated_at", "customer_id", "order_date", "status").cast(VERSION)
+    cents = (F.col("quantity") * F.col("unit_price") * 100).cast("long")
+    line = F.struct("line_id", cents.alias("cents")).cast(LINE)
+    o = orders.select("order_id", version.alias("version"), F.lit(None).cast(LINE).alias("line"))
+    return o.unionByName(lines.select("order_id", F.lit(None).cast(VERSION).alias("version"), line.alias("line")))
+
+
+def tracked_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every order so far with its latest ``version`` and its ``lines``; copies of a line collapse into one."""
+    return order_events(orders, lines).groupBy("order_id").agg(
+        F.max("version").alias("version"), F.collect_set("line").alias("lines")
     )
 
 
-def _merge_totals(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-    agg = batch.groupBy("month").agg(
-        F.sum("d_orders").alias("orders"), F.sum("d_cents").alias("cents"), F.sum("d_priced").alias("priced")
+def monthly_totals(tracked: DataFrame) -> DataFrame:
+    """Completed orders with lines, their revenue in cents and their priced lines per month."""
+    completed = (normalized_status(F.col("version.status")) == "completed") & (F.size("lines") > 0)
+    known = F.filter("lines.cents", lambda c: c.isNotNull())
+    per_order = tracked.where(completed).select(
+        month_key("version.order_date").alias("month"),
+        F.aggregate(known, F.lit(0).cast("long"), lambda total, c: total + c).alias("cents"),
+        F.size(known).alias("priced"),
     )
-    both = agg if prev is None else prev.unionByName(agg)
-    return both.groupBy("month").agg(
-        F.sum("orders").alias("orders"), F.sum("cents").alias("cents"), F.sum("priced").alias("priced")
+    return per_order.where("month is not null").groupBy("month").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("cents").alias("cents"), F.sum("priced").alias("priced")
     )
 
 
 def start(orders: DataFrame, lines: DataFrame, out_dir: str, trigger: dict | None = None):
     """Start the streaming query; totals land in ``out_dir/totals``, progress in ``out_dir/checkpoint``."""
     writer = (
-        monthly_deltas(orders, lines)
-        .writeStream.foreachBatch(fold_into_totals(os.path.join(out_dir, "totals"), _merge_totals))
+        tracked_orders(orders, lines)
+        .writeStream.foreachBatch(fold_into_totals(os.path.join(out_dir, "totals"), lambda _, tracked: monthly_totals(tracked)))
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-        .outputMode("append")
+        .outputMode("complete")
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()

@@ -1,6 +1,7 @@
 """Streaming jobs: arrival-ordered files, late rows, restart from the checkpoint, idle rerun."""
 
 import datetime
+import decimal
 import os
 import tempfile
 
@@ -101,3 +102,17 @@ def test_first_valid_ticket_row_counts_without_python_per_ticket(spark):
     assert "Pandas" not in tickets._jdf.queryExecution().toString()
     (month,) = ticket_stream.monthly_totals(tickets).collect()
     assert (month["month"], month["n"], float(month["handle"]), month["sla"]) == ("2024-03", 2, 60.0, 1)
+
+
+def test_latest_version_and_distinct_lines_count_without_python_per_order(spark):
+    """A copy of a line counts once; an order that is refunded later leaves its month."""
+    day = datetime.date(2024, 3, 1)
+    at = lambda hour: datetime.datetime(2024, 3, 2, hour)
+    versions = [(1, 7, day, " Completed", at(3)), (1, 7, day, "pending", at(1)), (2, 7, day, "completed", at(1)), (2, 7, day, "refunded", at(2))]
+    price = decimal.Decimal("2.50")
+    lines = [(1, 1, 5, 2, price, at(1)), (1, 1, 5, 2, price, at(1)), (2, 1, 5, 1, None, at(1)), (3, 2, 5, 1, price, at(1))]
+    tracked = order_stream.tracked_orders(
+        spark.createDataFrame(versions, SCHEMAS["shop_orders"]), spark.createDataFrame(lines, SCHEMAS["order_lines"])
+    )
+    assert "Pandas" not in tracked._jdf.queryExecution().toString()
+    assert [tuple(r) for r in order_stream.monthly_totals(tracked).collect()] == [("2024-03", 1, 500, 1)]
