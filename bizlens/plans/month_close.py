@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions import month_key, normalized_status
+from bizlens.operators.joins import deal_out
 from bizlens.plans.sales import MONEY, SalesTables, line_revenue
 from bizlens.sources import input_version, write_report
 
@@ -32,7 +33,7 @@ def order_states(s: SalesTables) -> DataFrame:
 def counted_lines(s: SalesTables) -> DataFrame:
     """Every line that counts now or counted at its month's close, with its value."""
     lines = s.order_lines.select("line_id", "order_id", "quantity", "unit_price", "loaded_at")
-    lines = lines.repartition("order_id").dropDuplicates(["order_id", "line_id"])
+    lines = deal_out(lines, "order_id").dropDuplicates(["order_id", "line_id"])
     states = order_states(s).where(F.col("now") | F.col("then"))
     late = F.col("loaded_at") >= F.col("cutoff")
     rows = lines.join(states, "order_id").select(

@@ -4,9 +4,12 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from bizlens import jobs
+from bizlens.operators.joins import deal_out
 from bizlens.plans import dashboard, sales
+from bizlens.sources.files import file_statuses
 from tests.conftest import assert_same, data_dir
 
 
@@ -60,3 +63,15 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_hot_customer_and_product(spark, skewed_dir, name, job, sql, ordered):
     assert_same(job(spark, skewed_dir), sql, skewed_dir, ordered=ordered)
+
+
+def test_large_inputs_are_dealt_out_to_more_tasks(spark, tmp_path):
+    """Small tables leave the number of tasks to Spark; with the input it grows beyond the number of shuffle partitions."""
+    path = str(tmp_path / "lines")
+    spark.range(1000).select((F.col("id") % 100).alias("order_id"), "id").write.parquet(path)
+    lines = spark.read.parquet(path)
+    size = sum(status.getLen() for _, status in file_statuses(lines))
+    dealt = deal_out(lines, "order_id", task_bytes=size // 40)
+    assert dealt.rdd.getNumPartitions() >= 40
+    assert dealt.groupBy(F.spark_partition_id().alias("task"), "order_id").count().count() == 100
+    assert deal_out(lines, "order_id").rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
