@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from bizlens.llm.common import in_groups, let, read, stored
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string,before:string>"
-SAMPLE_DOCS = 20_000  # documents that the trees are fitted and calibrated on, at most
 PRECISION = 0.95  # share of selected spans that must be right on the calibration part
 
 LOCAL = "[A-Za-z0-9._%+-]"
@@ -179,15 +178,14 @@ def _nodes(node) -> tuple:
     return int(split.featureIndex()), float(split.threshold()), _nodes(node.leftChild()), _nodes(node.rightChild())
 
 
-def fit(docs: DataFrame, sample: int = SAMPLE_DOCS, precision: float = PRECISION) -> SpanModel | None:
-    """Fit boosted trees on proposals of at most ``sample`` documents, those whose ids hash lowest.
+def fit(docs: DataFrame, precision: float = PRECISION) -> SpanModel | None:
+    """Fit boosted trees on the proposals of all documents.
 
     A quarter of the proposals only calibrates: the threshold is the lowest
     score from which on ``precision`` of them are secrets. Without examples of
     both kinds there is no model, and only sure signs add spans.
     """
-    ids = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    found = docs.join(F.broadcast(ids), "doc_id").select("doc_id", F.explode(proposals(F.col("text"))).alias("span"))
+    found = docs.select("doc_id", F.explode(proposals(F.col("text"))).alias("span"))
     names = [f"f{k}" for k in range(8)]
     rows = found.select(
         looks_secret(F.col("span")).alias("label"),

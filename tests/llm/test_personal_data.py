@@ -69,3 +69,13 @@ def test_long_text_with_many_spans(spark):
     clean = found.select(F.size("spans").alias("n"), personal_data.redact(F.col("text"), F.col("spans")).alias("text")).first()
     assert clean.n == 24_000 and clean.text == "[EMAIL] é password=[SECRET] " * 12_000
     assert time.monotonic() - began < 30
+
+
+def test_model_learns_from_every_document(spark):
+    """The only examples stand in the 200 documents whose ids hash highest, of more than 20,000."""
+    ids = spark.range(21_000).withColumnRenamed("id", "doc_id")
+    last = F.broadcast(ids.orderBy(F.desc(F.xxhash64("doc_id"))).limit(200).withColumn("last", F.lit(True)))
+    # Telephone numbers and builds are made up for the test.
+    text = F.when(F.col("last"), F.format_string("w +1 (212) 555-%04d w build %08dabcdef w", F.col("doc_id") % 10_000, "doc_id"))
+    docs = ids.join(last, "doc_id", "left").select("doc_id", F.coalesce(text, F.lit("plain words")).alias("text"))
+    assert personal_data.fit(docs) is not None
