@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from bizlens import jobs
 from bizlens.operators.joins import join_spread
+from bizlens.plans import buyers
+from bizlens.plans.sales import SalesTables
 from bizlens.sources.files import file_statuses
 from tests.conftest import data_dir
 
@@ -38,3 +40,8 @@ def test_copies_are_never_sent_to_every_task(spark, tmp_path, how):
 @pytest.mark.parametrize("job", [jobs.category_revenue, jobs.category_refund_rate])
 def test_reports_send_products_once(spark, job):
     assert "_copy" not in plan(job(spark, data_dir("sf0.001")))
+
+
+def test_buyers_summary_sends_products_once(spark):
+    months = buyers.category_months(SalesTables.read(spark, data_dir("sf0.001")))
+    assert "_copy" not in plan(months)
