@@ -37,7 +37,7 @@ def test_copies_are_never_sent_to_every_task(spark, tmp_path, how):
     assert sorted(map(str, small.collect())) == sorted(map(str, large.collect())) == want
 
 
-@pytest.mark.parametrize("job", [jobs.category_revenue, jobs.category_refund_rate, jobs.category_demand_forecast, jobs.category_scorecard, jobs.category_mix])
+@pytest.mark.parametrize("job", [jobs.category_revenue, jobs.category_refund_rate, jobs.category_demand_forecast, jobs.category_scorecard, jobs.category_mix, jobs.sales_revenue_reconciliation])
 def test_reports_send_products_once(spark, job):
     assert "_copy" not in plan(job(spark, data_dir("sf0.001")))
 
