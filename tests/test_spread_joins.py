@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bizlens import jobs
 from bizlens.operators.joins import join_spread
 from bizlens.plans import buyers
+from bizlens.plans.refresh import curated_sales
 from bizlens.plans.sales import SalesTables
 from bizlens.sources.files import file_statuses
 from tests.conftest import data_dir
@@ -45,3 +46,9 @@ def test_reports_send_products_once(spark, job):
 def test_buyers_summary_sends_products_once(spark):
     months = buyers.category_months(SalesTables.read(spark, data_dir("sf0.001")))
     assert "_copy" not in plan(months)
+
+
+def test_stored_lines_are_dealt_out_by_order(spark, tmp_path):
+    """The reports of a refresh read lines from files, which keep no partitioning."""
+    stored = curated_sales(spark, SalesTables.read(spark, data_dir("sf0.001")), str(tmp_path), "v1")
+    assert "REPARTITION_BY" in plan(stored.lines())
