@@ -75,3 +75,10 @@ def test_large_inputs_are_dealt_out_to_more_tasks(spark, tmp_path):
     assert dealt.rdd.getNumPartitions() >= 40
     assert dealt.groupBy(F.spark_partition_id().alias("task"), "order_id").count().count() == 100
     assert deal_out(lines, "order_id").rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_a_task_holds_few_megabytes_of_input(spark, tmp_path):
+    """Lines from 64 MB of files are more than eight tasks should hold."""
+    spark.range(8 << 20).select(F.xxhash64("id").alias("order_id")).write.parquet(str(tmp_path / "lines"))
+    dealt = deal_out(spark.read.parquet(str(tmp_path / "lines")), "order_id")
+    assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
