@@ -55,6 +55,12 @@ def test_moving_average_over_days_without_sales(spark):
     assert rows[2, dt.date(2024, 12, 31)] == (0, 3 / 90)
 
 
+def test_moving_average_fills_the_calendar_last(spark):
+    """The days of a product are many more than its sales: no window may have to sort them."""
+    plan = jobs.demand_moving_average(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Window" not in plan[: plan.index("Generate explode(sequence(")]
+
+
 def test_buyers_count_once_per_span(spark):
     """Customer 1 buys in January and March, customer 2 in March; nobody in February."""
     sales = [(1, dt.date(2024, 1, 5), 1, 1), (2, dt.date(2024, 1, 9), 1, 1), (1, dt.date(2024, 3, 5), 1, 1), (1, dt.date(2024, 3, 7), 1, 2)]
